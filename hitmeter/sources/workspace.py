@@ -43,3 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/hitmeter/{job}/{uuid.uuid4().hex}"
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) on its file system; return it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path
