@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitmeter.operators.generate import DEFAULT_CHUNK_ROWS, seeded_hits
+from hitmeter.operators.generate import seeded_hits
 from hitmeter.settings import MeterSettings
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.tables import COUNTS_SCHEMA, LOG_SCHEMA, table_path, read_table
@@ -104,3 +104,161 @@ def stream_batch_load(spark: SparkSession, tables_dir: str, settings: MeterSetti
     """Ingest per closed batch interval, from the streaming log."""
     return _single(spark, tables_dir, "stream_batch_load",
                    lambda rows: sc.stream_batch_load(rows, settings), BATCH_LOAD_SCHEMA)
+
+
+def stream_total_hits(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+    """Running totals of admitted messages and hits, reported per micro-batch.
+
+    Each micro-batch's totals are published as observed metrics of the query
+    (``lastProgress["observedMetrics"]["admitted_totals"]``) and written as one
+    row keyed by batch id; the running total is the sum of those rows, so a
+    replayed batch overwrites its own row instead of counting twice.
+    """
+    folder = run_folder(spark, "stream_total_hits")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
+        ).write.mode("overwrite").parquet(f"{folder}/totals/batch_id={batch_id}")
+
+    def start(clock_folder):
+        admitted = sc.stream_admitted(_rows(spark, tables_dir, clock_folder), settings).select("hits")
+        observed = admitted.observe(
+            "admitted_totals", F.count(F.lit(1)).alias("messages"), F.sum("hits").alias("hits")
+        )
+        return [
+            observed.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", f"{folder}/checkpoints/totals")
+            .start()
+        ]
+
+    replay_to_end(spark, start, make_folder(spark, f"{folder}/clock"))
+    per_batch = spark.read.schema(TOTALS_SCHEMA).parquet(f"{folder}/totals")
+    return per_batch.agg(
+        F.coalesce(F.sum("messages"), F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
+    )
+
+
+def metered_batch_writer(spark: SparkSession, folder: str, settings: MeterSettings):
+    """foreachBatch sink of the metering job: counts, change log and store.
+
+    For micro-batch ``n`` it writes ``counts/batch_id=n`` and
+    ``changes/batch_id=n`` (replacing any partial output of an earlier
+    attempt) and applies the changes to the store table as version ``n``
+    (skipped when that version exists), keeping each document's last change.
+    """
+    table = store_sink.store_table(spark, f"{folder}/store")
+
+    def write_batch(counts: DataFrame, batch_id: int) -> None:
+        counts = counts.persist()
+        try:
+            counts.write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
+            changes = sc.changes_from_counts(counts, settings.ttl_ms, settings.site)
+            changes.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+            store_sink.write_state(changes, table, batch_id)
+        finally:
+            counts.unpersist()
+
+    return write_batch
+
+
+def _meter(spark: SparkSession, tables_dir: str, job: str, sources, settings: MeterSettings) -> DataFrame:
+    folder = run_folder(spark, job)
+    write_batch = metered_batch_writer(spark, folder, settings)
+
+    def start(clock_folder):
+        counts = sc.stream_hit_counts(_rows(spark, tables_dir, clock_folder, sources), settings)
+        metered = (
+            counts.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", f"{folder}/checkpoints/counts")
+            .start()
+        )
+        quarantine = _append_to_files(
+            sc.stream_quarantine(_rows(spark, tables_dir, clock_folder, sources)), folder, "quarantine"
+        )
+        return [metered, quarantine]
+
+    replay_to_end(spark, start, make_folder(spark, f"{folder}/clock"))
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts").select("key", "tick_ms", "count")
+
+
+def meter_stream_job(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+    """The metering job on the streaming log: counts, store and quarantine."""
+    return _meter(spark, tables_dir, "meter_stream_job", ("request_log",), settings)
+
+
+def multi_source_meter_job(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+    """Meter the main and edge logs together as two streams."""
+    return _meter(spark, tables_dir, "multi_source_meter_job", ("request_log", "edge_log"), settings)
+
+
+GENERATED_SCHEMA = T.StructType(
+    [
+        T.StructField("profile_id", T.LongType()),
+        T.StructField("period", T.IntegerType()),
+        T.StructField("request_group", T.StringType()),
+        T.StructField("client_key", T.StringType()),
+        T.StructField("event_ms", T.LongType()),
+        T.StructField("hits", T.LongType()),
+    ]
+)
+
+
+def generated_stream(spark: SparkSession, profiles: DataFrame, periods_per_batch: int = 64) -> DataFrame:
+    """Load-test requests as an unbounded stream, periods in order.
+
+    A ``rate-micro-batch`` source numbers the periods, ``periods_per_batch`` per
+    micro-batch; each number joins the profiles that have such a period and
+    expands into one request per request group and client key.
+    """
+    periods = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", periods_per_batch)
+        .option("numPartitions", spark.sparkContext.defaultParallelism)
+        .load()
+        .select(F.col("value").cast("int").alias("period"))
+    )
+    usable = profiles.where((F.col("keys") > 0) & (F.col("groups") > 0) & (F.col("periods") > 0))
+    joined = periods.join(usable, F.col("period") < F.col("periods"))
+    per_period = F.col("groups") * F.col("keys")
+    idx = F.explode(F.sequence(F.lit(0), per_period - 1)).alias("_idx")
+    rows = joined.select("*", idx).select(
+        "*",
+        (F.floor(F.col("_idx") / F.col("keys")) + 1).cast("int").alias("_g"),
+        (F.pmod(F.col("_idx"), F.col("keys")) + 1).cast("int").alias("_k"),
+    )
+    return rows.select(
+        "profile_id",
+        "period",
+        F.concat(F.lit("requestGroup"), F.col("_g").cast("string")).alias("request_group"),
+        F.concat(F.lit("key"), F.col("_k").cast("string")).alias("client_key"),
+        (F.col("start_ms") + F.col("period").cast("bigint") * F.col("period_ms")).alias("event_ms"),
+        seeded_hits("salt", "period", "_g", "_k", "max_hits").alias("hits"),
+    )
+
+
+def stream_generate_requests(spark: SparkSession, tables_dir: str, periods_per_batch: int = 600) -> DataFrame:
+    """Run the load-test stream until every profile's periods are produced."""
+    folder = run_folder(spark, "stream_generate_requests")
+    profiles = read_table(spark, tables_dir, "load_profiles")
+    longest = profiles.where((F.col("keys") > 0) & (F.col("groups") > 0)).agg(
+        F.coalesce(F.max("periods"), F.lit(0))
+    ).first()[0]
+    query = _append_to_files(generated_stream(spark, profiles, periods_per_batch), folder, "out")
+    try:
+        # The period source never runs dry, so wait for the batch that
+        # produced the last period rather than for an idle source.
+        needed = -(-longest // periods_per_batch)
+        while True:
+            query.awaitTermination(0.5)
+            if query.exception() is not None:
+                raise query.exception()
+            done = [p["batchId"] for p in query.recentProgress]
+            if done and max(done) >= needed - 1:
+                break
+    finally:
+        query.stop()
+    return read_sink(spark, f"{folder}/out", GENERATED_SCHEMA)
