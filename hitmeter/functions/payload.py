@@ -29,7 +29,12 @@ def parsed_columns(value) -> tuple[Column, Column]:
     """(event_ms, hits) as BIGINT; null unless both fields are valid integers."""
     value = F.col(value) if isinstance(value, str) else value
     _, first, second = _fields(value)
-    ok = first.rlike(INTEGER_PATTERN) & second.rlike(INTEGER_PATTERN)
+    ok = (
+        first.rlike(INTEGER_PATTERN)
+        & second.rlike(INTEGER_PATTERN)
+        & first.try_cast("bigint").isNotNull()
+        & second.try_cast("bigint").isNotNull()
+    )
     return (
         F.when(ok, first.try_cast("bigint")),
         F.when(ok, second.try_cast("bigint")),
