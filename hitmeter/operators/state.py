@@ -251,9 +251,10 @@ def live_docs_per_tick(changes: DataFrame, tick_step_ms: int = 2000) -> DataFram
         "tick_ms",
         F.col("w.op").alias("op"),
         F.coalesce(doc_count(F.col("w.doc")), F.lit(0)).alias("n"),
-        F.least(
-            F.coalesce(F.lead("tick_ms").over(by_doc), F.col("w.expires_ms")),
-            F.col("w.expires_ms"),
+        # An upsert without expiry is never visible (least() would skip the null).
+        F.when(
+            F.col("w.expires_ms").isNotNull(),
+            F.least(F.coalesce(F.lead("tick_ms").over(by_doc), F.col("w.expires_ms")), F.col("w.expires_ms")),
         ).alias("end_ms"),
     ).where((F.col("op") == "upsert") & (F.col("end_ms") > F.col("tick_ms")))
     start = spans.select(

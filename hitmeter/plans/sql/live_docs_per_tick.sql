@@ -4,8 +4,8 @@ WITH bounds AS (
 grid AS (SELECT unnest(range(lo, hi + 1, 2000)) AS t FROM bounds),
 docs AS (SELECT DISTINCT doc_key FROM store_changes),
 winners AS (
-  SELECT doc_key, tick_ms, arg_max(op, change_seq) AS op, arg_max(doc, change_seq) AS doc,
-         arg_max(expires_ms, change_seq) AS expires_ms
+  SELECT doc_key, tick_ms, arg_max_null(op, change_seq) AS op, arg_max_null(doc, change_seq) AS doc,
+         arg_max_null(expires_ms, change_seq) AS expires_ms
   FROM store_changes GROUP BY 1, 2
 ),
 probe AS (SELECT g.t, d.doc_key FROM grid g CROSS JOIN docs d),
