@@ -20,15 +20,33 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 REASONS = ("null_key", "null_value", "missing_field", "not_integer", "overflow")
 
 
+def payload_fields(value) -> Column:
+    """The payload split on ','; select it once and pass the column around.
+
+    Parsing refers to the fields several times.  Selecting the split as its
+    own column keeps Catalyst from inlining the payload expression into every
+    use (which would recompute an encoded or generated payload per use).
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.split(value, ",", -1)
+
+
 def _fields(value: Column) -> tuple[Column, Column, Column]:
     parts = F.split(value, ",", -1)
     return F.size(parts), F.get(parts, 0), F.get(parts, 1)
 
 
-def parsed_columns(value) -> tuple[Column, Column]:
-    """(event_ms, hits) as BIGINT; null unless both fields are valid integers."""
+def _from_parts(parts: Column) -> tuple[Column, Column, Column]:
+    return F.size(parts), F.get(parts, 0), F.get(parts, 1)
+
+
+def parsed_columns(value, parts: Column | None = None) -> tuple[Column, Column]:
+    """(event_ms, hits) as BIGINT; null unless both fields are valid integers.
+
+    ``parts`` is the already selected :func:`payload_fields` column, if any.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    _, first, second = _fields(value)
+    _, first, second = _fields(value) if parts is None else _from_parts(parts)
     ok = (
         first.rlike(INTEGER_PATTERN)
         & second.rlike(INTEGER_PATTERN)
@@ -41,11 +59,11 @@ def parsed_columns(value) -> tuple[Column, Column]:
     )
 
 
-def reject_reason(key, value) -> Column:
+def reject_reason(key, value, parts: Column | None = None) -> Column:
     """Why a message is rejected, or null when it parses."""
     key = F.col(key) if isinstance(key, str) else key
     value = F.col(value) if isinstance(value, str) else value
-    n, first, second = _fields(value)
+    n, first, second = _fields(value) if parts is None else _from_parts(parts)
     return (
         F.when(key.isNull(), F.lit("null_key"))
         .when(value.isNull(), F.lit("null_value"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import form_decode, form_encode, split_key
-from hitmeter.functions.payload import parsed_columns, reject_reason
+from hitmeter.functions.payload import parsed_columns, payload_fields, reject_reason
 
 MESSAGE_ID = ("log_partition", "log_offset")
 
@@ -84,14 +84,16 @@ def union_requests(sources: dict[str, DataFrame]) -> DataFrame:
 
 def with_parse(log: DataFrame, key: str = "msg_key", value: str = "msg_value") -> DataFrame:
     """Add ``reason`` (null when valid), ``event_ms`` and ``hits`` to raw rows."""
-    event_ms, hits = parsed_columns(value)
-    return log.withColumns(
+    split = log.withColumn("_fields", payload_fields(value))
+    parts = F.col("_fields")
+    event_ms, hits = parsed_columns(value, parts)
+    return split.withColumns(
         {
-            "reason": reject_reason(key, value),
+            "reason": reject_reason(key, value, parts),
             "event_ms": event_ms,
             "hits": hits,
         }
-    )
+    ).drop("_fields")
 
 
 def parse_valid(
@@ -104,9 +106,10 @@ def parse_valid(
 
     Columns: ``keep`` columns, key, event_ms, hits, arrival_ms.
     """
-    event_ms, hits = parsed_columns(value)
+    split = log.select(*keep, key, value, "arrival_ms", payload_fields(value).alias("_fields"))
+    event_ms, hits = parsed_columns(value, F.col("_fields"))
     return (
-        log.select(
+        split.select(
             *keep,
             F.col(key).alias("key"),
             event_ms.alias("event_ms"),

@@ -111,9 +111,25 @@ def gateway_hit_counts(spark: SparkSession, tables_dir: str, settings: MeterSett
 def stress_end_to_end_counts(
     spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS
 ) -> DataFrame:
-    """Generated traffic encoded, parsed back and counted, per profile."""
+    """Generated traffic published, read back, parsed and counted, per profile.
+
+    The traffic takes the path of a real load test: encoded wire messages are
+    published to a message folder, and the counter reads them from there.
+    Publishing also cuts the plan, so the seeded hit draw is computed once per
+    message rather than once per use of the payload.
+    """
+    from hitmeter.sources.folders import publish_messages, read_messages
+    from hitmeter.sources.workspace import run_folder
+    from pyspark.sql import types as T
+
+    folder = f"{run_folder(spark, 'stress_end_to_end_counts')}/messages"
     requests = generate_requests(read_table(spark, tables_dir, "load_profiles"))
-    wire = msg.encode_requests(requests, keep=("profile_id",))
+    publish_messages(msg.encode_requests(requests, keep=("profile_id",)), folder)
+    schema = T.StructType(
+        [T.StructField("profile_id", T.LongType()), T.StructField("key", T.StringType()),
+         T.StructField("value", T.StringType()), T.StructField("arrival_ms", T.LongType())]
+    )
+    wire = read_messages(spark, folder, schema)
     parsed = msg.parse_valid(wire, key="key", value="value", keep=("profile_id",))
     kept = windows.drop_stale(windows.assign_batches(parsed, settings), settings)
     return windows.hit_counts(kept, settings, by=("profile_id",))

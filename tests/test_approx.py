@@ -21,10 +21,14 @@ def test_heavy_hitters(spark, small):
 
 
 def _rank_ok(values, reported, q):
+    """The reported value holds a rank within 1% of q, or - when no rank of a
+    small group is that close - it is the nearest-rank value ceil(q * n)."""
     values = sorted(values)
     n = len(values)
-    ranks = [i + 1 for i, v in enumerate(values) if v == reported]
-    return any(abs(r / n - q) <= 0.01 for r in ranks)
+    if any(abs(r / n - q) <= 0.01 for r in range(1, n + 1)):
+        ranks = [i + 1 for i, v in enumerate(values) if v == reported]
+        return any(abs(r / n - q) <= 0.01 for r in ranks)
+    return reported == values[math.ceil(q * n) - 1]
 
 
 def test_lag_quantiles(spark, small):
