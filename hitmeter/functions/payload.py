@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # must not pass, as it would with '$').
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Both leading fields valid in one match: sign and digits, ',', sign and
+# digits, then a further ',' or the end of the payload.
+PAYLOAD_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+(?:,|\z)"
+
 # Rejection reasons, in the order they are tested.
 REASONS = ("null_key", "null_value", "missing_field", "not_integer", "overflow")
 
@@ -43,20 +47,16 @@ def _from_parts(parts: Column) -> tuple[Column, Column, Column]:
 def parsed_columns(value, parts: Column | None = None) -> tuple[Column, Column]:
     """(event_ms, hits) as BIGINT; null unless both fields are valid integers.
 
-    ``parts`` is the already selected :func:`payload_fields` column, if any.
+    One anchored pattern checks both fields at once; Catalyst copies these
+    expressions into every filter that uses them, so they are kept to a
+    single regular-expression match each.  ``parts`` is the already selected
+    :func:`payload_fields` column, if any.
     """
     value = F.col(value) if isinstance(value, str) else value
     _, first, second = _fields(value) if parts is None else _from_parts(parts)
-    ok = (
-        first.rlike(INTEGER_PATTERN)
-        & second.rlike(INTEGER_PATTERN)
-        & first.try_cast("bigint").isNotNull()
-        & second.try_cast("bigint").isNotNull()
-    )
-    return (
-        F.when(ok, first.try_cast("bigint")),
-        F.when(ok, second.try_cast("bigint")),
-    )
+    first_n, second_n = first.try_cast("bigint"), second.try_cast("bigint")
+    ok = value.rlike(PAYLOAD_PATTERN) & first_n.isNotNull() & second_n.isNotNull()
+    return F.when(ok, first_n), F.when(ok, second_n)
 
 
 def reject_reason(key, value, parts: Column | None = None) -> Column:
