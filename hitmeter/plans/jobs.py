@@ -96,13 +96,16 @@ def usable_sites(sites: DataFrame) -> list[MeterSettings]:
 def site_changes(log: DataFrame, sites: list[MeterSettings]) -> DataFrame:
     """Store changes for several sites, each with its own slide and window.
 
-    Valid messages are parsed once; each site adds its own batch, admission
-    and fan-out, and one aggregation by (site, key, tick) counts them all.
+    Valid messages are parsed and de-duplicated once; each site adds its own
+    batch, admission and fan-out, and one aggregation by (site, key, tick)
+    counts them all.
     """
-    parsed = msg.parse_valid(log)
+    # Copies are removed once, before any site's batches; each site then only
+    # adds stateless columns, so all branches share that one shuffle.
+    parsed = msg.distinct_messages(msg.parse_valid(log)).drop("log_partition", "log_offset")
     fanned = None
     for s in sites:
-        admitted = msg.distinct_messages(windows.drop_stale(windows.assign_batches(parsed, s), s))
+        admitted = windows.drop_stale(windows.assign_batches(parsed, s), s)
         n = s.slides_per_window
         part = admitted.select(
             F.lit(s.site).alias("site"),
