@@ -32,7 +32,6 @@ RULES = {
     "symbols_per_word": 0.2,
     "mean_word_chars": 2.5,
     "dup_line_share": 0.5,
-    "capital_share": 0.25,
     "shouts_per_word": 0.3,
 }
 
@@ -80,7 +79,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(F.translate(text, BLANKS, "")).cast("long"),
             "n_symbols": _count_of(text, SYMBOLS),
             "n_shouts": _count_of(text, "!"),
-            "n_capitals": _count_of(F.translate(text, "ÀÂÄÇÈÉÊÑÓÖÚÜ", "A" * 12), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
             "lines": lines,
         }
     ).drop("text")
@@ -110,7 +108,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "symbols_per_word": share("n_symbols", "n_words"),
             "mean_word_chars": share("word_chars", "n_words"),
             "dup_line_share": share("n_dup_lines", "n_lines"),
-            "capital_share": share("n_capitals", "word_chars"),
             "shouts_per_word": share("n_shouts", "n_words"),
         }
     ).drop("places")
