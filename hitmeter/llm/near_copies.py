@@ -3,12 +3,12 @@
 Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75.  Equal sets are merged first.  Each remaining set
 then offers the shingles whose hash lies below ``KEYS / size``, about ``KEYS`` of
-them whatever its length, and all of them when it is short.  Linked sets share
-at least three quarters of their shingles, so they also share some offered
-ones: with the rarest 70 % kept, a link has over 20 shared keys on average and
-the odds of having none are below 1e-9, like those of a hash collision.
-Leaving out each set's most frequent keys keeps passages that many documents
-quote from forming groups.
+them, or all of them if it is short.  Two linked sets differ in at most a
+quarter of either, so they meet at one of the rarest quarter of their keys; long
+sets keep seven standard deviations more for the draw of the hashes, which
+leaves a link odds of about 1e-9 to be missed, like those of a hash collision.
+More frequent keys are left out, so passages that many documents quote do not
+form groups.
 
 Sets that share a key are compared in two steps.  First every set is compared
 with its key's smallest member, which settles groups of near copies of any
@@ -21,7 +21,6 @@ that pass have their sorted shingle arrays intersected.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,14 +33,15 @@ from hitmeter.llm.hashing import shingle_sets, slices
 from hitmeter.llm.tables import saved
 
 WIDTH = 5
-KEYS = 48
-KEPT_KEYS = 0.7
+KEYS = 96
+SPARE = 7.0
+TILE_BITS = 512
 BAND = 1.34  # sizes within a ratio of 0.75 fall into the same or the next band
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per shingle hash, in a power of two of at least two bits per shingle."""
-    width = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+def bitmap(shingles: np.ndarray, width: int = 0) -> bytes:
+    """One bit per shingle hash; by default in a power of two of at least two bits per shingle."""
+    width = width or max(64, 1 << (2 * len(shingles) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[shingles & np.uint64(width - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -72,8 +72,8 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 name = hashlib.blake2b(s.tobytes(), digest_size=8).digest()
                 keys = s[: np.searchsorted(s, np.uint64(int(KEYS / len(s) * 2**64)))] if len(s) > KEYS else s
                 out.append((doc, len(s), int.from_bytes(name, "little", signed=True) if len(s) and not pd.isna(doc) else None,
-                            bitmap(s) if len(s) else None, keys.view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n", "node", "bits", "keys"]).astype({"doc_id": "Int64", "node": "Int64"})
+                            bitmap(s) if len(s) else None, np.frombuffer(bitmap(s, TILE_BITS), np.int64), keys.view(np.int64)))
+            yield pd.DataFrame(out, columns=["doc_id", "n", "node", "bits", "tile", "keys"]).astype({"doc_id": "Int64", "node": "Int64"})
 
 
 def _may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,46 +116,50 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     Repeated rows come back as often as they came in.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = saved(docs.mapInPandas(_describe, "doc_id long, n long, node long, bits binary, keys array<long>"), "shingles")
-    sets = described.where("node is not null").groupBy("node").agg(
-        F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("keys").alias("keys")
-    )
-    offered = sets.select("node", "n", F.size("keys").alias("offers"), F.explode("keys").alias("key"))
+    described = saved(docs.mapInPandas(_describe, "doc_id long, n long, node long, bits binary, tile array<long>, keys array<long>"), "shingles")
+    distinct = described.where("node is not null").groupBy("node")
+    offered = distinct.agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
     common = offered.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
-    room = F.size("shared") - F.floor(F.col("offers") * F.lit(1 - KEPT_KEYS)).cast("int")
+    sizes = distinct.agg(F.first("n").alias("n"), F.first(F.size("keys")).alias("offers"))
+    spare = SPARE * F.sqrt(0.1875 * F.col("offers") * F.greatest(1 - 0.75 * KEYS / F.col("n"), F.lit(0.0)))
+    left_out = F.greatest(F.col("offers") - F.floor(0.25 * F.col("offers") + spare) - 1, F.lit(0)).cast("int")
     postings = saved(
-        offered.join(common, "key").groupBy("node", "n", "offers")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("shared"))
-        .select("node", "n", F.explode(F.slice("shared", F.lit(1), F.greatest(room, F.lit(0)))).alias("s"))
-        .select("node", "n", F.col("s.key").alias("key")),
+        offered.join(common, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("shared"))
+        .join(sizes, "node")
+        .select("node", F.explode(F.slice("shared", F.lit(1), F.greatest(F.size("shared") - left_out, F.lit(0)))).alias("s"))
+        .select("node", F.col("s.key").alias("key")),
         "postings",
     )
     sets = saved(
-        described.where("node is not null").join(postings.select("node").distinct(), "node", "left_semi")
-        .groupBy("node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")),
+        described.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "bits", "tile"))),
         "sets",
     )
     texts = saved(docs.join(sets.select("node", "doc_id"), "doc_id").select("node", "text"), "texts")
 
-    pivots = postings.groupBy("key").agg(F.min(F.struct("node", "n")).alias("pivot"))
-    near = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * 75)
+    pivots = postings.groupBy("key").agg(F.min("node").alias("pivot"))
     tried = saved(
-        postings.join(pivots, "key").where((F.col("node") != F.col("pivot.node")) & near(F.col("n"), F.col("pivot.n")))
-        .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(),
+        postings.join(pivots, "key").where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(),
         "tried",
     )
     links = _verified(tried, sets, texts)
     groups = connected_components(links)
 
     placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = placed.withColumn("band", F.floor(F.log(BAND, F.col("n"))))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    tiled = saved(placed.join(open_keys, "key", "left_semi"), "open")
-    x = tiled.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "component")))
-    y = tiled.select("key", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *(F.col(c).alias(f"y_{c}") for c in ("node", "n", "component")))
+    words = range(TILE_BITS // 64)
+    open_sets = saved(
+        placed.join(open_keys, "key", "left_semi").join(sets, "node")
+        .select("key", F.floor(F.log(BAND, F.col("n"))).alias("band"), "node", "n", "component", *(F.get("tile", F.lit(i)).alias(f"t{i}") for i in words)),
+        "open",
+    )
+    x = open_sets.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in open_sets.columns[2:]))
+    y = open_sets.select("key", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *(F.col(c).alias(f"y_{c}") for c in open_sets.columns[2:]))
+    apart = " + ".join(f"bit_count(x_t{i} ^ y_t{i})" for i in words)  # linked sets differ in at most a seventh of their summed sizes
     rest = (
         x.join(y, ["key", "band"])
-        .where("x_component <> y_component and struct(x_n, x_node) < struct(y_n, y_node) and 100 * x_n >= 75 * y_n")
+        .where("x_component <> y_component and (x_n < y_n or x_n = y_n and x_node < y_node) and 100 * x_n >= 75 * y_n")
+        .where(f"7 * ({apart}) <= x_n + y_n")
         .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
