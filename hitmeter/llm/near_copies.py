@@ -10,12 +10,14 @@ leaves a link odds of about 1e-9 to be missed, like those of a hash collision.
 More frequent keys are left out, so passages that many documents quote do not
 form groups.
 
-Sets that share a key are compared in two steps.  First every set is compared
-with its key's smallest member, which settles groups of near copies of any
-size in linear work.  Then only keys whose members are still in different
-components are opened: their members meet in tiles of similar set size.  In
-both steps a bitmap of each set bounds the overlap from above, and only pairs
-that pass have their sorted shingle arrays intersected.
+Sets that share a key are compared in steps.  First every set is compared with
+one member of each of its keys, which settles most groups of near copies in
+linear work.  Then only keys whose members are still in different components are
+opened: for a few turns against some drawn members, which joins loose groups,
+and at last against all that are left.  Members meet in tiles of similar size,
+where a small bitmap of each set bounds the overlap from above.  Pairs that pass
+are held against bitmaps as wide as the sets need, and only then are the sorted
+shingle arrays intersected.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ WIDTH = 5
 KEYS = 96
 SPARE = 7.0
 TILE_BITS = 512
+PIVOTS = 4
+PIVOT_TURNS = 2
 BAND = 1.34  # sizes within a ratio of 0.75 fall into the same or the next band
 
 
@@ -106,6 +110,40 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return saved(pairs.mapInPandas(_links, "a long, b long"), "verified")
 
 
+def _unsettled(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of all keys that join more than one component, with their tile and small bitmap."""
+    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    return saved(
+        placed.join(open_keys, "key", "left_semi").join(sets, "node").select(
+            "key", F.floor(F.log(BAND, F.col("n"))).alias("band"), "node", "n", "component",
+            *(F.get("tile", F.lit(i)).alias(f"t{i}") for i in range(TILE_BITS // 64)),
+        ),
+        "unsettled",
+    )
+
+
+def _pivots(members: DataFrame, turn: int) -> DataFrame:
+    """A few members of every tile, others at each turn."""
+    row = F.struct(*members.columns)
+    draws = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(i)).alias("draw"), row.alias("row"))) for i in range(PIVOTS)]
+    drawn = members.groupBy("key", "band").agg(F.array_distinct(F.transform(F.array(*draws), lambda d: d["row"])).alias("rows"))
+    return drawn.select(F.explode("rows").alias("row")).select("row.*")
+
+
+def _tile_pairs(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs of sets from different components that share a key and may link by their sizes and small bitmaps."""
+    x = members.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in members.columns[2:]))
+    tiles = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")
+    y = partners.select("key", tiles, *(F.col(c).alias(f"y_{c}") for c in members.columns[2:]))
+    apart = " + ".join(f"bit_count(x_t{i} ^ y_t{i})" for i in range(TILE_BITS // 64))
+    return (
+        x.join(y, ["key", "band"]).where("x_component <> y_component and 100 * least(x_n, y_n) >= 75 * greatest(x_n, y_n)")
+        .where(f"7 * ({apart}) <= x_n + y_n")  # linked sets differ in at most a seventh of their summed sizes
+        .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
+    )
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -145,27 +183,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = _verified(tried, sets, texts)
     groups = connected_components(links)
 
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    words = range(TILE_BITS // 64)
-    open_sets = saved(
-        placed.join(open_keys, "key", "left_semi").join(sets, "node")
-        .select("key", F.floor(F.log(BAND, F.col("n"))).alias("band"), "node", "n", "component", *(F.get("tile", F.lit(i)).alias(f"t{i}") for i in words)),
-        "open",
-    )
-    x = open_sets.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in open_sets.columns[2:]))
-    y = open_sets.select("key", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *(F.col(c).alias(f"y_{c}") for c in open_sets.columns[2:]))
-    apart = " + ".join(f"bit_count(x_t{i} ^ y_t{i})" for i in words)  # linked sets differ in at most a seventh of their summed sizes
-    rest = (
-        x.join(y, ["key", "band"])
-        .where("x_component <> y_component and (x_n < y_n or x_n = y_n and x_node < y_node) and 100 * x_n >= 75 * y_n")
-        .where(f"7 * ({apart}) <= x_n + y_n")
-        .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = _verified(rest, sets, texts)
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    for turn in range(PIVOT_TURNS + 1):
+        members = _unsettled(postings, groups, sets)
+        if members.isEmpty():
+            break
+        found = _verified(_tile_pairs(members, _pivots(members, turn) if turn < PIVOT_TURNS else members), sets, texts)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
     named = described.where("node is not null").select("node", "doc_id").join(groups, "node", "left").groupBy(
         F.coalesce("component", "node").alias("component")
     ).agg(F.min("doc_id").alias("component_id"))
