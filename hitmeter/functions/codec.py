@@ -39,9 +39,11 @@ def form_decode(c) -> Column:
     """
     c = _col(c)
     decoded = F.try_url_decode(c)
+    # An escaped U+FFFD is valid; any further one stands for bytes that are not.
+    written = F.regexp_count(c, F.lit("(?i)%EF%BF%BD"))
     return (
         F.when(c.rlike(_BAD_ESCAPE), F.lit(None).cast("string"))
-        .when(_replacements(decoded) > _replacements(c), F.lit(None).cast("string"))
+        .when(_replacements(decoded) > _replacements(c) + written, F.lit(None).cast("string"))
         .otherwise(decoded)
     )
 

@@ -159,6 +159,11 @@ def group_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag() -> Column:
+    """Arrival minus event time in ms; the largest BIGINT where the difference exceeds it."""
+    return F.coalesce(F.try_subtract(F.col("arrival_ms"), F.col("event_ms")), F.lit(2**63 - 1))
+
+
 def lag_band(lag: Column) -> Column:
     """Delivery-lag band of a lag in ms."""
     band = F.when(lag < 0, F.lit("ahead"))
@@ -169,7 +174,7 @@ def lag_band(lag: Column) -> Column:
 
 def lag_histogram(parsed: DataFrame) -> DataFrame:
     """Per key group and lag band: valid messages and their hits."""
-    lag = F.col("arrival_ms") - F.col("event_ms")
+    lag = delivery_lag()
     return parsed.groupBy(key_group("key").alias("key_group"), lag_band(lag).alias("band")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("hits").alias("hits")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import key_group
+from hitmeter.operators.reports import delivery_lag
 
 # Rank accuracy of percentile_approx: 1 / accuracy of the rank, far inside the
 # 1% rank error the quantile reports allow.
@@ -45,7 +46,7 @@ def active_keys_estimate(counts: DataFrame) -> DataFrame:
 
 def lag_quantiles(parsed: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of delivery lag per key group."""
-    lag = F.col("arrival_ms") - F.col("event_ms")
+    lag = delivery_lag()
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = parsed.groupBy(key_group("key").alias("key_group")).agg(
         F.count(F.lit(1)).alias("messages"), q.alias("q")

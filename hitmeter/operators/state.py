@@ -154,11 +154,11 @@ def read_store(docs: DataFrame, snapshot_ms: int) -> DataFrame:
     from hitmeter.functions.codec import form_decode
 
     has_colon = F.instr("doc_key", ":") > 0
-    last_colon = F.regexp_extract(F.col("doc_key"), r"^(.*):([^:]*)\z", 1)
-    site_raw = F.regexp_extract(F.col("doc_key"), r"^(.*):([^:]*)\z", 2)
+    site_raw = F.substring_index("doc_key", ":", -1)
+    before_site = F.substring("doc_key", F.lit(1), F.length("doc_key") - F.length(site_raw) - 1)
     return docs.select(
         "doc_key",
-        F.when(has_colon, last_colon).alias("key"),
+        F.when(has_colon, before_site).alias("key"),
         F.when(has_colon, form_decode(site_raw)).alias("site"),
         doc_count("doc").alias("count"),
         "expires_ms",

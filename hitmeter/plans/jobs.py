@@ -15,17 +15,14 @@ from hitmeter.operators import messages as msg
 from hitmeter.operators import state, windows
 from hitmeter.operators.generate import generate_requests
 from hitmeter.plans.counting import DEFAULTS
+from hitmeter.plans.load import settings_reason
 from hitmeter.plans.store_reports import REPORT_MS, SNAPSHOT_MS
-from hitmeter.settings import MeterSettings, settings_problem
+from hitmeter.settings import MeterSettings
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.folders import VersionedTable, publish_messages, read_messages
 from hitmeter.sources.tables import CHANGES_SCHEMA, COUNTS_SCHEMA, DOCS_SCHEMA, read_table
 from hitmeter.sources.workspace import run_folder
 
-# Settings tables are configuration: they are read to the driver to plan one
-# counting branch per site, and refused beyond this many rows.
-MAX_SITES = 1000
-
 _CHANGE_LOG_SCHEMA = T.StructType([f for f in CHANGES_SCHEMA.fields if f.name != "change_seq"])
 
 
@@ -81,58 +78,33 @@ def meter_replay_job(spark: SparkSession, tables_dir: str, settings: MeterSettin
     return replay_log(read_table(spark, tables_dir, "request_log"), run_folder(spark, "meter_replay_job"), settings)
 
 
-def usable_sites(sites: DataFrame) -> list[MeterSettings]:
-    """Enabled sites whose settings pass the rules, as counting settings."""
-    rows = sites.where(F.col("enabled")).limit(MAX_SITES + 1).collect()
-    if len(rows) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} enabled sites")
-    return [
-        MeterSettings(slide_ms=r.slide_ms, window_ms=r.window_ms, site=r.site)
-        for r in rows
-        if r.site is not None and settings_problem(r.slide_ms, r.window_ms) is None
-    ]
-
-
-def site_changes(log: DataFrame, sites: list[MeterSettings]) -> DataFrame:
-    """Store changes for several sites, each with its own slide and window.
+def site_changes(log: DataFrame, sites: DataFrame) -> DataFrame:
+    """Store changes of every enabled site with valid settings (``site``, ``slide_ms``, ``window_ms``).
 
-    Valid messages are parsed and de-duplicated once; each site adds its own
-    batch, admission and fan-out, and one aggregation by (site, key, tick)
-    counts them all.
+    Messages are counted once for each different pair of slide and window, in
+    one aggregation; the counts are then handed to all sites that use the pair.
     """
-    # Copies are removed once, before any site's batches; each site then only
-    # adds stateless columns, so all branches share that one shuffle.
+    usable = sites.where(F.col("enabled") & F.col("site").isNotNull() & settings_reason().isNull())
+    usable = usable.select("site", "slide_ms", "window_ms")
+    pairs = usable.select("slide_ms", "window_ms").distinct()
     parsed = msg.distinct_messages(msg.parse_valid(log)).drop("log_partition", "log_offset")
-    fanned = None
-    for s in sites:
-        admitted = windows.drop_stale(windows.assign_batches(parsed, s), s)
-        n = s.slides_per_window
-        part = admitted.select(
-            F.lit(s.site).alias("site"),
-            F.lit(s.ttl_ms).cast("bigint").alias("ttl_ms"),
-            "key",
-            "hits",
-            F.explode(F.sequence(F.lit(0), F.lit(s.ticks_per_batch - 1))).alias("_i"),
-            F.col("batch_ms"),
-        ).select(
-            "site", "ttl_ms", "key",
-            (F.col("batch_ms") + F.col("_i") * F.lit(s.slide_ms)).alias("tick_ms"),
-            F.when(F.col("_i") < n, F.col("hits")).otherwise(F.lit(0)).alias("hits"),
-        )
-        fanned = part if fanned is None else fanned.unionByName(part)
-    if fanned is None:
-        return log.sparkSession.createDataFrame(
-            [], "site string, doc_key string, tick_ms bigint, op string, doc string, expires_ms bigint"
-        )
-    counts = fanned.groupBy("site", "ttl_ms", "key", "tick_ms").agg(F.sum("hits").alias("count"))
-    return state.changes_from_counts(counts, F.col("ttl_ms"), F.col("site"), keep=("site",))
+    slide, window = F.col("slide_ms"), F.col("window_ms")
+    batched = parsed.crossJoin(F.broadcast(pairs)).withColumn("batch_ms", F.col("arrival_ms") - F.pmod("arrival_ms", slide) + slide)
+    turns = F.floor(window / slide)
+    fanned = batched.where(F.col("event_ms") > F.col("batch_ms") - window).select(
+        "slide_ms", "window_ms", "key", "hits", "batch_ms", F.explode(F.sequence(F.lit(0), 3 * turns - 2)).alias("_i")
+    )
+    counts = fanned.groupBy("slide_ms", "window_ms", "key", (F.col("batch_ms") + F.col("_i") * slide).alias("tick_ms")).agg(
+        F.sum(F.when(F.col("_i") < turns, F.col("hits")).otherwise(F.lit(0))).alias("count")
+    )
+    ttl = F.floor(window / 1000) * 1000
+    return state.changes_from_counts(counts.join(usable, ["slide_ms", "window_ms"]), ttl, F.col("site"), keep=("site",))
 
 
 def site_meter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store changes for every enabled site with valid settings, one log per site."""
     folder = run_folder(spark, "site_meter_job")
-    sites = usable_sites(read_table(spark, tables_dir, "meter_sites"))
-    changes = site_changes(read_table(spark, tables_dir, "request_log"), sites)
+    changes = site_changes(read_table(spark, tables_dir, "request_log"), read_table(spark, tables_dir, "meter_sites"))
     changes.write.partitionBy("site").parquet(f"{folder}/changes")
     schema = T.StructType(list(_CHANGE_LOG_SCHEMA.fields) + [T.StructField("site", T.StringType())])
     return spark.read.schema(schema).parquet(f"{folder}/changes").select(

@@ -3,7 +3,8 @@
 Plan of the counter, per micro-batch:
 
 1. messages of one or more logs, plus clock rows, carry ``_ts``, the arrival
-   time as a timestamp, under a watermark of ``lateness_ms``;
+   time as a timestamp; only clock rows move the watermark, so no message is
+   late because of others that were read before it;
 2. copies of a message are dropped within the watermark
    (``dropDuplicatesWithinWatermark`` on source and log position, so the
    de-duplication state expires instead of growing for ever);
@@ -20,6 +21,9 @@ Clock rows go through every step but are removed *after* the aggregation
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,27 @@ from hitmeter.operators.windows import batch_of
 from hitmeter.settings import MeterSettings
 
 CLOCK_SOURCE = "__clock__"
+# Messages get a watermark this far behind them, which the clock's always passes.
+NEVER = "36500 days"
+_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
+
+@contextmanager
+def clock_decides(spark: SparkSession) -> Iterator[None]:
+    """Start queries on clocked messages inside this block.
+
+    Their watermark is then the latest of the clock's and the messages' own.  A
+    query keeps the policy it was first started with in its checkpoint.
+    """
+    before = spark.conf.get(_POLICY, None)
+    spark.conf.set(_POLICY, "max")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_POLICY)
+        else:
+            spark.conf.set(_POLICY, before)
 
 
 def _ms(duration_ms: int) -> str:
@@ -54,17 +79,20 @@ def clock_rows(clock: DataFrame) -> DataFrame:
     )
 
 
-def clocked_messages(logs: list[DataFrame], clock: DataFrame | None, lateness_ms: int) -> DataFrame:
-    """Union of tagged logs and clock rows, watermarked and without copies."""
+def clocked_messages(logs: list[DataFrame], clock: DataFrame) -> DataFrame:
+    """Union of tagged logs and clock rows, watermarked by the clock and without copies.
+
+    The clock must stay behind messages in transit: what arrives before the
+    clock's time but is read after it has passed is dropped.
+    """
     rows = logs[0]
     for other in logs[1:]:
         rows = rows.unionByName(other)
-    if clock is not None:
-        rows = rows.unionByName(clock_rows(clock))
-    rows = rows.withColumn("_clock", F.col("source") == F.lit(CLOCK_SOURCE)).withColumn(
-        "_ts", F.timestamp_millis("arrival_ms")
-    )
-    return rows.withWatermark("_ts", _ms(lateness_ms)).dropDuplicatesWithinWatermark(
+    stamp = F.timestamp_millis("arrival_ms")
+    ticks = clock_rows(clock).withColumn("_ts", stamp).withWatermark("_ts", _ms(0))
+    # The clock comes first: the union takes over its watermark delay.
+    rows = ticks.unionByName(rows.withColumn("_ts", stamp).withWatermark("_ts", NEVER))
+    return rows.withColumn("_clock", F.col("source") == F.lit(CLOCK_SOURCE)).dropDuplicatesWithinWatermark(
         ["source", "log_partition", "log_offset"]
     )
 
@@ -186,11 +214,11 @@ def log_stream(spark: SparkSession, path: str, source: str, schema, max_files_pe
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    if "." in name:
-        # A table stored as one file: watch its folder for that file name.
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
+        # A stream reads folders: watch the file's folder for its name.
+        reader = reader.option("pathGlobFilter", location.getName())
+        path = location.getParent().toString()
     return tag_source(reader.load(path), source)
 
 

@@ -21,9 +21,6 @@ from hitmeter.streaming import counting as sc
 from hitmeter.streaming.replay import read_sink, replay_to_end
 
 DEFAULTS = MeterSettings()
-# Allowed disorder of arrival times before a row counts as late.  Replays of a
-# stored log feed each file whole, so rows of one file are never late.
-DEFAULT_LATENESS_MS = 0
 
 QUARANTINE_SCHEMA = T.StructType(
     list(LOG_SCHEMA.fields) + [T.StructField("reason", T.StringType())]
@@ -48,12 +45,12 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _rows(spark, tables_dir, clock_folder, sources=("request_log",), lateness_ms=DEFAULT_LATENESS_MS):
+def _rows(spark, tables_dir, clock_folder, sources=("request_log",)):
     logs = [
         sc.log_stream(spark, table_path(tables_dir, name), "main" if name == "request_log" else "edge", LOG_SCHEMA)
         for name in sources
     ]
-    return sc.clocked_messages(logs, sc.file_clock(spark, clock_folder), lateness_ms)
+    return sc.clocked_messages(logs, sc.file_clock(spark, clock_folder))
 
 
 def _append_to_files(df: DataFrame, folder: str, name: str):

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from hitmeter.operators import state
+from hitmeter.functions.codec import form_decode
+from hitmeter.operators import reports, sketches, state, windows
 from hitmeter.operators.messages import encode_requests
+from hitmeter.settings import MeterSettings, settings_problem
 from hitmeter.plans import counting, jobs, store_reports
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.folders import VersionedTable
@@ -17,13 +19,27 @@ def same(a, b):
 
 
 def test_site_meter_job_per_site_settings(spark, tiny):
-    out = jobs.site_meter_job(spark, tiny)
-    sites = {r.site for r in out.select("site").distinct().collect()}
-    assert sites <= {"hq", "eu-west", "us east", "apac/tokyo", "café", "hq 2", "batch"}
-    assert not sites & {"canary", "archive", "staging", "dr", "lab"}
-    hq = out.where(F.col("site") == "hq").drop("site")
-    assert same(hq, counting.state_changes(spark, tiny))
-    assert out.where((F.col("site") == "us east") & ~F.col("doc_key").endswith(":us+east")).count() == 0
+    out = jobs.site_meter_job(spark, tiny).cache()
+    log = spark.read.parquet(f"{tiny}/request_log.parquet")
+    usable = {
+        r.site: MeterSettings(r.slide_ms, r.window_ms, r.site)
+        for r in spark.read.parquet(f"{tiny}/meter_sites.parquet").where("enabled").collect()
+        if settings_problem(r.slide_ms, r.window_ms) is None
+    }
+    assert {r.site for r in out.select("site").distinct().collect()} == set(usable)
+    for site, settings in usable.items():
+        counts = windows.hit_counts(windows.admitted_messages(log, settings), settings)
+        assert same(out.where(F.col("site") == site).drop("site"), state.state_changes(counts, settings)), site
+
+
+def test_values_at_the_edges(spark):
+    lags = spark.createDataFrame([("g:c", -(2**63) + 5, 1000, 1), ("g:c", 900, 1000, 1)], "key string, event_ms long, arrival_ms long, hits long")
+    assert {r.band for r in reports.lag_histogram(lags).collect()} >= {"over_1h"}
+    assert sketches.lag_quantiles(lags).first().p99_ms == 2**63 - 1
+    texts = spark.createDataFrame([("%EF%BF%BD",), ("a%ef%bf%bd",), ("%FF",), ("%EF%BF%BD%FF",)], "c string")
+    assert [r[0] for r in texts.select(form_decode("c")).collect()] == ["\ufffd", "a\ufffd", None, None]
+    docs = spark.createDataFrame([("a\nb:hq", '{"count":1}', None)], DOCS_SCHEMA)
+    assert state.read_store(docs, 0).select("key", "site").first() == ("a\nb", "hq")
 
 
 def test_write_state_equals_last_change_and_replay_is_harmless(spark, tiny, scratch):
