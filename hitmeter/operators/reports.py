@@ -245,6 +245,18 @@ def client_usage(admitted: DataFrame) -> DataFrame:
     )
 
 
+def window_skew(counts: DataFrame) -> DataFrame:
+    """Per tick with a positive count: the keys, their total and the top key's share of it."""
+    top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("key")))
+    out = counts.where(F.col("count") > 0).groupBy("tick_ms").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("count").alias("total_count"), top.alias("top")
+    )
+    return out.select(
+        "tick_ms", "keys", "total_count", F.col("top.key").alias("top_key"), (-F.col("top.neg")).alias("top_count"),
+        (-F.col("top.neg") / F.col("total_count")).alias("top_share"),
+    )
+
+
 def peak_counts(counts: DataFrame) -> DataFrame:
     """Per key: highest count, first tick it was reached, non-zero ticks."""
     out = counts.groupBy("key").agg(

@@ -139,6 +139,17 @@ def state_diff(changes: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
     )
 
 
+def write_lag(changes: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per document: ticks, ticks that no write carried, and the delay from tick to first write."""
+    applied = writes.where(F.col("written_ms").isNotNull()).groupBy("change_seq").agg(F.min("written_ms").alias("written_ms"))
+    ticks = changes.join(applied, "change_seq", "left").groupBy("doc_key", "tick_ms").agg(F.min("written_ms").alias("written_ms"))
+    lag = F.col("written_ms") - F.col("tick_ms")
+    return ticks.groupBy("doc_key").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count(F.when(lag.isNull(), 1)).alias("unwritten"),
+        F.avg(lag).alias("mean_lag_ms"), F.max(lag).alias("max_lag_ms"),
+    )
+
+
 def expired_docs(docs: DataFrame, snapshot_ms: int) -> DataFrame:
     """Snapshot documents already expired at ``snapshot_ms`` but still listed."""
     return docs.where(

@@ -127,6 +127,11 @@ def group_counts(spark: SparkSession, tables_dir: str, settings: MeterSettings =
     return reports.group_counts(hit_counts(spark, tables_dir, settings))
 
 
+def window_skew_report(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
+    """Per tick, the share of all window counts held by the top key, to size the salting of store writes."""
+    return reports.window_skew(hit_counts(spark, tables_dir, settings))
+
+
 def peak_counts(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
     """Per key: peak count, its first tick and the non-zero ticks."""
     return reports.peak_counts(hit_counts(spark, tables_dir, settings))

@@ -50,6 +50,11 @@ def store_write_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.store_write_load(_changes(spark, tables_dir))
 
 
+def store_write_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the delay between its count ticks and the store writes that carry them."""
+    return state.write_lag(_changes(spark, tables_dir), read_table(spark, tables_dir, "store_writes"))
+
+
 def redundant_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays and deletes of absent documents."""
     return state.redundant_writes(_changes(spark, tables_dir))

@@ -42,6 +42,14 @@ CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+WRITES_SCHEMA = T.StructType(
+    [
+        T.StructField("write_id", T.LongType()),
+        T.StructField("change_seq", T.LongType()),
+        T.StructField("written_ms", T.LongType()),
+    ]
+)
+
 DOCS_SCHEMA = T.StructType(
     [
         T.StructField("doc_key", T.StringType()),
@@ -105,6 +113,7 @@ SCHEMAS = {
     "edge_log": LOG_SCHEMA,
     "gateway_requests": GATEWAY_SCHEMA,
     "store_changes": CHANGES_SCHEMA,
+    "store_writes": WRITES_SCHEMA,
     "store_docs": DOCS_SCHEMA,
     "meter_sites": SITES_SCHEMA,
     "load_profiles": PROFILES_SCHEMA,
