@@ -176,5 +176,5 @@ def read_archives(archives: DataFrame, split: int = SPLIT) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
-    spread = ranges.repartition(F.col("path"), F.col("start"))
-    return spread.mapInPandas(read, RECORD)
+    # A number keeps these few short rows, each of which stands for much reading, from being merged into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, RECORD)
