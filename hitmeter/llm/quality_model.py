@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.llm.hashing import slices, window_hashes, word_hashes
+from hitmeter.llm.tables import saved
 
 FEATURES = (
     "words", "word_bytes", "symbols", "shouts", "capitals", "digits", "stops", "lines",
@@ -71,8 +72,24 @@ class Discriminant(NamedTuple):
         return 1 / (1 + np.exp(np.clip((logs[0] - logs[1]) / SOFTNESS, -60, 60)))
 
 
+def vectors(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``vector`` for every row of ``docs`` (``doc_id`` and ``text``), null and empty texts included.
+
+    Labels are joined to these short rows, so that no text is shuffled.
+    """
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"].str.len().fillna(0).astype(int).tolist()):
+                rows = batch.iloc[part]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "vector": list(text_vectors(rows["text"].tolist()))})
+
+    described = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(describe, "doc_id long, vector array<double>")
+    return saved(described, "text-vectors")
+
+
 def fit(labelled: DataFrame) -> Discriminant:
-    """Learn from all rows of ``labelled`` (``text`` and ``quality``, 0 or 1; null labels are left out).
+    """Learn from all rows of ``labelled`` (``vector`` and ``quality``, 0 or 1; null labels are left out).
 
     Only sums over the rows reach the driver, one small row per task and class.
     A class without rows takes the pooled mean and covariance.
@@ -82,14 +99,13 @@ def fit(labelled: DataFrame) -> Discriminant:
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, 1 + k + k * k))
         for batch in batches:
-            for part in slices(batch["text"].str.len().fillna(0).astype(int).tolist()):
-                x, y = text_vectors(batch["text"].iloc[part].tolist()), batch["quality"].iloc[part].to_numpy()
-                for c in (0, 1):
-                    own = x[y == c]
-                    total[c] += np.concatenate(([len(own)], own.sum(axis=0), (own.T @ own).ravel()))
+            x = np.array(batch["vector"].tolist()).reshape(-1, k)
+            for c in (0, 1):
+                own = x[batch["quality"].to_numpy() == c]
+                total[c] += np.concatenate(([len(own)], own.sum(axis=0), (own.T @ own).ravel()))
         yield pd.DataFrame({"quality": [0, 1], "sums": list(total)})
 
-    parts = labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int").alias("quality")).mapInPandas(sums, "quality int, sums array<double>")
+    parts = labelled.where("quality in (0, 1)").select("vector", F.col("quality").cast("int").alias("quality")).mapInPandas(sums, "quality int, sums array<double>")
     columns = [F.sum(F.get("sums", F.lit(i))).alias(str(i)) for i in range(1 + k + k * k)]
     found = {r[0]: np.array(r[1:]) for r in parts.groupBy("quality").agg(*columns).collect()}
     moments = np.array([found.get(c, np.zeros(1 + k + k * k)) for c in (0, 1)])
@@ -112,16 +128,11 @@ def fit(labelled: DataFrame) -> Discriminant:
     return Discriminant(np.array(means), np.array(whiten), np.array(log_dets), priors)
 
 
-def scored(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """``doc_id`` and ``score`` for every row of ``docs``, null and empty texts included.
-
-    ``docs`` needs ``doc_id`` and ``text``; only the text decides the score.
-    """
+def scored(described: DataFrame, model: Discriminant) -> DataFrame:
+    """``doc_id`` and ``score`` for every row of ``vectors``; only the text decides the score."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in slices(batch["text"].str.len().fillna(0).astype(int).tolist()):
-                rows = batch.iloc[part]
-                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": model.score(text_vectors(rows["text"].tolist()))})
+    @F.pandas_udf("double")
+    def score(vector: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array(vector.tolist()).reshape(-1, len(FEATURES))))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(score, "doc_id long, score double")
+    return described.select("doc_id", score("vector").alias("score"))

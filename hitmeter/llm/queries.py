@@ -30,7 +30,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score per document, learnt from four fifths of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = quality_model.vectors(read_corpus(spark, tables_dir, "documents"))
     labels = read_corpus(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out)
     scores = quality_model.scored(docs, quality_model.fit(docs.join(labels, "doc_id")))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))

@@ -65,11 +65,11 @@ def test_mixing_keeps_every_row_and_fills_every_slot(spark):
 def test_quality_scores_hold_on_unseen_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet").withColumn("unseen", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    docs = quality_model.vectors(spark.read.parquet(f"{tables}/documents.parquet"))
     model = quality_model.fit(docs.join(labels.where("not unseen"), "doc_id"))
     rows = quality_model.scored(docs, model).join(labels.where("unseen"), "doc_id").collect()
     assert sum((r.score >= 0.3) == r.quality for r in rows) > 0.97 * len(rows)
-    odd = quality_model.scored(spark.createDataFrame([(1, None), (2, ""), (None, "x")], "doc_id long, text string"), model).collect()
+    odd = quality_model.scored(quality_model.vectors(spark.createDataFrame([(1, None), (2, ""), (None, "x")], "doc_id long, text string")), model).collect()
     assert len(odd) == 3 and all(0 <= r.score <= 1 for r in odd)
 
 
