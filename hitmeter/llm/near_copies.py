@@ -38,14 +38,15 @@ WIDTH = 5
 KEYS = 96
 SPARE = 7.0
 TILE_BITS = 512
+SPARSE = 8  # the fewer shingles share a bit, the closer the bound on the overlap
 PIVOTS = 4
 PIVOT_TURNS = 2
 BAND = 1.34  # sizes within a ratio of 0.75 fall into the same or the next band
 
 
 def bitmap(shingles: np.ndarray, width: int = 0) -> bytes:
-    """One bit per shingle hash; by default in a power of two of at least two bits per shingle."""
-    width = width or max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    """One bit per shingle hash; by default in a power of two of at least ``SPARSE`` bits per shingle."""
+    width = width or max(64, 1 << (SPARSE * len(shingles) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[shingles & np.uint64(width - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -110,9 +111,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return saved(pairs.mapInPandas(_links, "a long, b long"), "verified")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after ``links``; only components that gain a link are worked on."""
+    for side in "ab":
+        links = links.join(groups.toDF(side, f"component_{side}"), side)
+    names = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    return saved(
+        groups.join(names.toDF("component", "name"), "component", "left").select("node", F.coalesce("name", "component").alias("component")),
+        "groups",
+    )
+
+
 def _unsettled(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of all keys that join more than one component, with their tile and small bitmap."""
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = postings.join(groups, "node")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
     return saved(
         placed.join(open_keys, "key", "left_semi").join(sets, "node").select(
@@ -180,17 +192,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         postings.join(pivots, "key").where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(),
         "tried",
     )
-    links = _verified(tried, sets, texts)
-    groups = connected_components(links)
+    groups = _merged(sets.select("node", F.col("node").alias("component")), _verified(tried, sets, texts))
 
     for turn in range(PIVOT_TURNS + 1):
         members = _unsettled(postings, groups, sets)
         if members.isEmpty():
             break
         found = _verified(_tile_pairs(members, _pivots(members, turn) if turn < PIVOT_TURNS else members), sets, texts)
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links)
+        groups = _merged(groups, found)
     named = described.where("node is not null").select("node", "doc_id").join(groups, "node", "left").groupBy(
         F.coalesce("component", "node").alias("component")
     ).agg(F.min("doc_id").alias("component_id"))
