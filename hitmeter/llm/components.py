@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, one row per node that has a link; the
     component's value is one of its nodes, the same for all of them.  Each
     round merges every node into the neighbour that a fresh random order puts
-    first, which shrinks chains and stars alike by a constant factor, so the
+    first, or into that neighbour's own choice if it has one, which shrinks chains and stars alike by a constant factor, so the
     number of rounds grows with the logarithm of the longest chain.  Every
     round is aggregation and joins on single nodes; no neighbour list is built.
     """
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         first = both.groupBy("a").agg(F.min(order).alias("best"))
         own = F.struct(F.xxhash64(F.col("a"), F.lit(turn)).alias("rank"), F.col("a").alias("to"))
-        merged = saved(first.select(F.col("a").alias("node"), F.least("best", own)["to"].alias("to")), "merged")
+        chosen = first.select(F.col("a").alias("node"), F.least("best", own)["to"].alias("next"))
+        merged = saved(chosen.join(chosen.toDF("next", "to"), "next").select("node", "to"), "merged")
         left, right = merged.toDF("a", "x"), merged.toDF("b", "y")
         edges = saved(
             edges.join(left, "a").join(right, "b").where("x <> y")
