@@ -14,12 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, one row per node that has a link; the
     component's value is one of its nodes, the same for all of them.  Each
     round merges every node into the neighbour that a fresh random order puts
-    first, or into that neighbour's own choice if it has one, which shrinks chains and stars alike by a constant factor, so the
-    number of rounds grows with the logarithm of the longest chain.  Every
-    round is aggregation and joins on single nodes; no neighbour list is built.
+    first, or into that neighbour's own choice if it has one, which shrinks
+    chains and stars alike by a constant factor, so the number of rounds grows
+    with the logarithm of the longest chain.  Every round is aggregation and
+    joins on single nodes; no neighbour list is built.  The rounds' merges are
+    followed from first to last once all are known.
     """
     edges = saved(links.where("a <> b").select("a", "b").distinct(), "links")
-    labels = None
+    merges = []
     turn = 0
     while not edges.isEmpty():
         turn += 1
@@ -35,12 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
             "links",
         )
-        if labels is None:
-            labels = merged.toDF("node", "component")
-        else:
-            labels = saved(
-                labels.join(merged.toDF("component", "to"), "component", "left")
-                .select("node", F.coalesce("to", "component").alias("component")),
-                "labels",
-            )
-    return labels if labels is not None else edges.toDF("node", "component")
+        merges.append(merged)
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges[0].toDF("node", "component")
+    for merged in merges[1:]:
+        labels = labels.join(merged.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return labels
