@@ -120,9 +120,23 @@ def parse_valid(
     )
 
 
-def parse_requests(log: DataFrame) -> DataFrame:
-    """Parsed requests, one per valid message; malformed payloads left out."""
-    return distinct_messages(parse_valid(log))
+def parse_requests(log: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Parsed requests, one per valid message.
+
+    Malformed messages are left out, or end the job with ``on_error="fail"``.
+    """
+    if on_error == "drop":
+        return distinct_messages(parse_valid(log))
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    reason = reject_reason("msg_key", "msg_value")
+    event_ms, hits = parsed_columns("msg_value")
+    stop = F.raise_error(F.concat(F.lit("malformed message: "), reason)).cast("string")
+    # No filter here: one on the parsed columns could remove bad rows before they are seen.
+    return distinct_messages(log.select(
+        *MESSAGE_ID, F.when(reason.isNull(), F.col("msg_key")).otherwise(stop).alias("key"),
+        event_ms.alias("event_ms"), hits.alias("hits"), "arrival_ms",
+    ))
 
 
 def malformed_messages(log: DataFrame) -> DataFrame:

@@ -222,11 +222,14 @@ def log_stream(spark: SparkSession, path: str, source: str, schema, max_files_pe
     return tag_source(reader.load(path), source)
 
 
-def live_clock(spark: SparkSession, settings: MeterSettings) -> DataFrame:
-    """Clock ticks from the wall clock, one per slide, for live metering."""
+def live_clock(spark: SparkSession, settings: MeterSettings, trail_ms: int) -> DataFrame:
+    """Clock ticks for live metering, ``trail_ms`` behind the wall clock.
+
+    Messages may take that long from their arrival in the log to being read.
+    """
     per_second = max(1, 1000 // settings.slide_ms)
     return spark.readStream.format("rate").option("rowsPerSecond", per_second).load().select(
-        F.unix_millis("timestamp").alias("clock_ms")
+        (F.unix_millis("timestamp") - F.lit(trail_ms)).alias("clock_ms")
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.operators.generate import seeded_hits
 from hitmeter.settings import MeterSettings
@@ -162,21 +163,36 @@ def metered_batch_writer(spark: SparkSession, folder: str, settings: MeterSettin
     return write_batch
 
 
+def start_metering(rows: DataFrame, folder: str, settings: MeterSettings) -> list[StreamingQuery]:
+    """Start counting clocked messages into ``folder``: counts, changes, store and quarantine."""
+    counted = (
+        sc.stream_hit_counts(rows, settings)
+        .writeStream.foreachBatch(metered_batch_writer(rows.sparkSession, folder, settings))
+        .option("checkpointLocation", f"{folder}/checkpoints/counts")
+        .start()
+    )
+    return [counted, _append_to_files(sc.stream_quarantine(rows), folder, "quarantine")]
+
+
+def start_live_metering(
+    logs: list[DataFrame], folder: str, settings: MeterSettings = DEFAULTS, trail_ms: int = 10_000
+) -> list[StreamingQuery]:
+    """Meter live logs (see ``counting.log_stream``) by the wall clock until the queries are stopped.
+
+    A tick is final ``trail_ms`` after it has passed; idle keys count down to
+    zero without new messages.  Starting again on the same ``folder`` goes on
+    where the job left off.
+    """
+    spark = logs[0].sparkSession
+    with sc.clock_decides(spark):
+        return start_metering(sc.clocked_messages(logs, sc.live_clock(spark, settings, trail_ms)), folder, settings)
+
+
 def _meter(spark: SparkSession, tables_dir: str, job: str, sources, settings: MeterSettings) -> DataFrame:
     folder = run_folder(spark, job)
-    write_batch = metered_batch_writer(spark, folder, settings)
 
     def start(clock_folder):
-        counts = sc.stream_hit_counts(_rows(spark, tables_dir, clock_folder, sources), settings)
-        metered = (
-            counts.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", f"{folder}/checkpoints/counts")
-            .start()
-        )
-        quarantine = _append_to_files(
-            sc.stream_quarantine(_rows(spark, tables_dir, clock_folder, sources)), folder, "quarantine"
-        )
-        return [metered, quarantine]
+        return start_metering(_rows(spark, tables_dir, clock_folder, sources), folder, settings)
 
     replay_to_end(spark, start, make_folder(spark, f"{folder}/clock"))
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts").select("key", "tick_ms", "count")
