@@ -1,12 +1,11 @@
 """Mixing sources to target weights by proportionate fair scheduling.
 
-Documents of a source are dealt into blocks.  Block ``i`` of a source with
-weight ``w`` may run from slot ``floor(i / w)`` and must run before slot
-``ceil((i + 1) / w)``; running the released block with the earliest deadline
-keeps every source within one block of its target at every slot.  Such a
-schedule repeats after as many slots as the whole-number weights sum to, so only
-one period is worked out and documents find their slot by arithmetic.  When a
-source is used up, a new phase shares its weight among the others.
+Documents of a source are dealt into blocks.  While all sources last, block
+``i`` of a source with the share ``w`` may run from slot ``floor(i / w)`` and
+must run before slot ``ceil((i + 1) / w)``; running the released block with the
+earliest deadline keeps every source within one block of its target at every
+slot, however many there are.  When a source is used up, its share goes to the
+others.  The schedule is worked out in one place, at one step for each block.
 """
 
 from __future__ import annotations
@@ -14,68 +13,92 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 32
-#: Slots of a period; weights are rounded to multiples of one slot.
-PERIOD = 1024
 #: The largest sources have their own weight; all others form one stream.
 MAX_STREAMS = 64
 OTHERS = "others"
 #: Without target weights, a source weighs its document count to this power.
 TEMPER = 0.7
 SHELVES = 4096
+#: A schedule of at most this many blocks is broadcast.
+BROADCAST_ROWS = 1_000_000
+#: Times this close to a whole slot are that slot.
+ROUNDING = 1e-6
 
 
-def whole_weights(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole slots of a period, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    exact = {k: max(1.0, w / total * period) for k, w in weights.items()}
-    slots = {k: int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (slots[k] - exact[k], k))[: max(0, period - sum(slots.values()))]:
-        slots[k] += 1
+def run_times(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot in which each block may run and the slot before which it must, source by source.
+
+    If sources could share a slot, each would get its weight's part of it until
+    it is used up.  ``spent`` is the number of slots that all have had by then
+    when a source of weight 1 has had ``turn`` blocks.
+    """
+    end = blocks / weights
+    order = np.argsort(end, kind="stable")
+    used_up = np.append(0, np.cumsum(blocks[order]))
+    sharing = np.append(np.cumsum(weights[order][::-1])[::-1], 0.0)
+
+    def spent(turn: np.ndarray) -> np.ndarray:
+        ended = np.searchsorted(end[order], turn, side="right")
+        return used_up[ended] + turn * sharing[ended]
+
+    weight = np.repeat(weights, blocks)
+    i = np.arange(len(weight)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return np.floor(spent(i / weight) + ROUNDING).astype(int), np.ceil(spent((i + 1) / weight) - ROUNDING).astype(int)
+
+
+def earliest_deadline_first(release: np.ndarray, deadline: np.ndarray) -> np.ndarray:
+    """The slot of each block: of those released, the one with the earliest deadline runs."""
+    urgent = np.argsort(deadline, kind="stable")
+    released = release[urgent]
+    waiting = np.argsort(released, kind="stable")
+    arrived = np.searchsorted(released[waiting], np.arange(len(urgent)), side="right").tolist()
+    ready: list[int] = []
+    order, at = np.empty(len(urgent), int), 0
+    for now, until in enumerate(arrived):
+        for block in waiting[at:until].tolist():
+            heapq.heappush(ready, block)
+        at = until
+        order[now] = heapq.heappop(ready)
+    slots = np.empty(len(urgent), int)
+    slots[urgent[order]] = np.arange(len(urgent))
     return slots
 
 
-def earliest_deadline_first(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """For each source the slots of one period in which its blocks run."""
-    period = sum(slots.values())
-    waiting = [(0, name, 0) for name in sorted(slots)]
-    ready: list[tuple[int, str, int]] = []
-    runs: dict[str, list[int]] = {name: [] for name in slots}
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, name, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // slots[name]), name, i))
-        _, name, i = heapq.heappop(ready)
-        runs[name].append(now)
-        if i + 1 < slots[name]:
-            heapq.heappush(waiting, ((i + 1) * period // slots[name], name, i + 1))
-    return runs
-
-
-def phases(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Schedule of each source in each phase.
-
-    Rows are (source, phase, first block, first slot, period, slots of its
-    blocks in a period).  Sources without a positive weight follow after all
-    others, weighted by their size.
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, np.ndarray]:
+    """The slots of each source's blocks.
+
+    Sources without a positive weight follow after all others, weighted by
+    their size.
     """
-    left, done, start, rows, phase = dict(blocks), dict.fromkeys(blocks, 0), 0, [], 0
-    while left := {k: n for k, n in left.items() if n > 0}:
-        wanted = {k: weights[k] for k in left if weights.get(k, 0) > 0} or {k: float(n) for k, n in left.items()}
-        runs = earliest_deadline_first(whole_weights(wanted))
-        period = sum(map(len, runs.values()))
-        last = lambda k: (left[k] - 1) // len(runs[k]) * period + runs[k][(left[k] - 1) % len(runs[k])]
-        length = min(map(last, runs)) + 1
-        for k, own in runs.items():
-            rows.append((k, phase, done[k], start, period, own))
-            ran = length // period * len(own) + sum(slot < length % period for slot in own)
-            done[k] += ran
-            left[k] -= ran
-        start, phase = start + length, phase + 1
-    return rows
+    slots, start = {}, 0
+    weighted = sorted(k for k in blocks if weights.get(k, 0) > 0)
+    rest = sorted(blocks.keys() - set(weighted))
+    for names, shares in (weighted, weights), (rest, blocks):
+        if names:
+            sizes = np.array([blocks[k] for k in names])
+            own = start + earliest_deadline_first(*run_times(sizes, np.array([float(shares[k]) for k in names])))
+            slots |= zip(names, np.split(own, np.cumsum(sizes)[:-1]))
+            start += len(own)
+    return slots
+
+
+def _as_table(slots: Mapping[str, np.ndarray]) -> pa.Table:
+    """A row per block: ``stream``, ``block``, ``slot`` and ``phase``, the number of sources used up before."""
+    sizes = [len(own) for own in slots.values()]
+    every = np.concatenate([np.empty(0, int), *slots.values()])
+    last = np.sort([own[-1] for own in slots.values()])
+    return pa.table({
+        "stream": pa.array(np.repeat(np.array(list(slots), object), sizes), pa.string()),
+        "block": pa.array(np.concatenate([np.empty(0, int), *map(np.arange, sizes)]), pa.int64()),
+        "slot": pa.array(every, pa.int64()),
+        "phase": pa.array(np.searchsorted(last, every), pa.int32()),
+    })
 
 
 def _stream(large: list[str]) -> Column:
@@ -113,25 +136,15 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None) ->
     else:
         targets = {"null" if k is None else f"={k}": w for k, w in weights.items()}
         targets[OTHERS] = sum(w for k, w in targets.items() if k not in sizes)
-    plan = phases({k: -(-n // BLOCK) for k, n in counts.items()}, targets)
-    by_stream: dict[str, list[tuple]] = {}
-    for name, *phase in plan:
-        by_stream.setdefault(name, []).append(tuple(phase))
-    schedule = docs.sparkSession.createDataFrame(
-        list(by_stream.items()),
-        "stream string, phases array<struct<phase: int, first: long, start: long, period: long, slots: array<int>>>",
-    )
+    plan = _as_table(schedule({k: -(-n // BLOCK) for k, n in counts.items()}, targets))
+    slots = docs.sparkSession.createDataFrame(plan)
     within = F.row_number().over(Window.partitionBy("stream", "shelf").orderBy("order"))
     placed = (
         rows.withColumn("within", within).join(shelves.select("stream", "shelf", before.alias("before")), ["stream", "shelf"])
         .withColumn("at", F.col("before") + F.col("within") - 1)
-        .withColumn("block", F.floor(F.col("at") / BLOCK))
-        .join(F.broadcast(schedule), "stream")  # at most MAX_STREAMS rows and PERIOD slots a phase
-        .withColumn("p", F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("block")), -1))
-        .withColumn("i", F.col("block") - F.col("p.first"))
+        .withColumn("block", F.floor(F.col("at") / BLOCK).cast("long"))
+        .join(F.broadcast(slots) if plan.num_rows <= BROADCAST_ROWS else slots, ["stream", "block"])
     )
-    turns = F.size("p.slots")
-    slot = F.col("p.start") + F.floor(F.col("i") / turns) * F.col("p.period") + F.get("p.slots", (F.col("i") % turns).cast("int"))
     return placed.select(
-        "row.*", F.col("p.phase").alias("mix_phase"), slot.cast("long").alias("mix_slot"), (F.col("at") % BLOCK).cast("int").alias("mix_place")
+        "row.*", F.col("phase").alias("mix_phase"), F.col("slot").alias("mix_slot"), (F.col("at") % BLOCK).cast("int").alias("mix_place")
     )

@@ -37,16 +37,23 @@ def test_damaged_records_and_false_magic_are_passed_over():
 
 
 def test_schedule_stays_within_one_block_of_the_targets():
-    for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 1.7}, {str(i): 1 + i % 7 for i in range(40)}):
-        slots = mixing.whole_weights(weights)
-        runs = mixing.earliest_deadline_first(slots)
-        period = sum(slots.values())
-        order = {slot: name for name, own in runs.items() for slot in own}
-        assert sorted(order) == list(range(period))
+    for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 1.7}, {str(i): 1 + i % 7 for i in range(40)}, dict.fromkeys("abcdefghijklmnopqrst", 1)):
+        total = sum(weights.values())
+        blocks = {k: int(20_000 * w / total) + 9 for k, w in weights.items()}
+        slots = mixing.schedule(blocks, weights)
+        assert {k: len(own) for k, own in slots.items()} == blocks
+        order = {int(slot): name for name, own in slots.items() for slot in own}
+        assert sorted(order) == list(range(sum(blocks.values())))
         done = Counter()
-        for now in range(period):
+        for now in range(20_000):
             done[order[now]] += 1
-            assert all(abs(done[k] - (now + 1) * n / period) < 1 for k, n in slots.items())
+            assert all(abs(done[k] * total - (now + 1) * w) < total for k, w in weights.items())
+
+
+def test_share_of_a_used_up_source_goes_to_the_others():
+    slots = mixing.schedule({"a": 10, "b": 100, "c": 100, "last": 5}, {"a": 2, "b": 1, "c": 1})
+    assert max(slots["a"]) < 20 and min(slots["last"]) == 210
+    assert all(abs(sum(slots["b"] < now) - (now - 10) / 2) <= 1 for now in range(20, 211))
 
 
 def test_mixing_keeps_every_row_and_fills_every_slot(spark):
