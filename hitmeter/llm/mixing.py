@@ -15,13 +15,10 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 32
-#: The largest sources have their own weight; all others form one stream.
-MAX_STREAMS = 64
-OTHERS = "others"
 #: Without target weights, a source weighs its document count to this power.
 TEMPER = 0.7
 SHELVES = 4096
@@ -101,33 +98,23 @@ def _as_table(slots: Mapping[str, np.ndarray]) -> pa.Table:
     })
 
 
-def _stream(large: list[str]) -> Column:
-    """The stream of a row; a null source is one of its own."""
-    name = F.coalesce(F.concat(F.lit("="), F.col("row.source").cast("string")), F.lit("null"))
-    return F.when(name.isin(large), name).otherwise(OTHERS)
-
-
 def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """Every row of ``docs`` once, with its place in the mix.
 
     Reading in the order of ``mix_slot`` and ``mix_place`` gives blocks of up to
-    32 documents whose sources follow ``weights``, by default tempered sizes.
-    ``mix_phase`` is 0 while all sources last and grows by one whenever one is
-    used up.  ``docs`` needs ``source`` and ``doc_id``; its other columns pass
-    through, and columns named like the three new ones are replaced.  The order
-    within a source is a fixed shuffle by ``doc_id``; rows with equal or null
-    ``doc_id`` share neighbouring places.
+    32 documents whose sources, however many, follow ``weights``, by default
+    tempered sizes.  ``mix_phase`` is 0 while all sources last and grows by one
+    whenever one is used up.  ``docs`` needs ``source`` and ``doc_id``; its other
+    columns pass through, and columns named like the three new ones are
+    replaced.  The order within a source is a fixed shuffle by ``doc_id``; rows
+    with equal or null ``doc_id`` share neighbouring places.
     """
     new = ("mix_phase", "mix_slot", "mix_place")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in new)).alias("row"))
-    sizes = {
-        r["stream"]: r["count"]
-        for r in rows.groupBy(F.coalesce(F.concat(F.lit("="), F.col("row.source").cast("string")), F.lit("null")).alias("stream"))
-        .count().orderBy(F.desc("count"), "stream").limit(MAX_STREAMS - 1).collect()
-    }
+    stream = F.coalesce(F.concat(F.lit("="), F.col("row.source").cast("string")), F.lit("null"))  # a null source is one of its own
     # The shuffled order is cut into shelves, numbered by the sizes of those before them, so no source is sorted in one task.
     order = F.xxhash64("row.doc_id")
-    rows = rows.select("row", _stream(list(sizes)).alias("stream"), order.alias("order"), F.pmod(order, F.lit(SHELVES)).alias("shelf"))
+    rows = rows.select("row", stream.alias("stream"), order.alias("order"), F.pmod(order, F.lit(SHELVES)).alias("shelf"))
     shelves = rows.groupBy("stream", "shelf").count()
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("shelf")) - F.col("count")
     counts = {r["stream"]: r["n"] for r in shelves.groupBy("stream").agg(F.sum("count").alias("n")).collect()}
@@ -135,7 +122,6 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None) ->
         targets = {k: n**TEMPER for k, n in counts.items()}
     else:
         targets = {"null" if k is None else f"={k}": w for k, w in weights.items()}
-        targets[OTHERS] = sum(w for k, w in targets.items() if k not in sizes)
     plan = _as_table(schedule({k: -(-n // BLOCK) for k, n in counts.items()}, targets))
     slots = docs.sparkSession.createDataFrame(plan)
     within = F.row_number().over(Window.partitionBy("stream", "shelf").orderBy("order"))

@@ -69,6 +69,13 @@ def test_mixing_keeps_every_row_and_fills_every_slot(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_every_one_of_many_sources_keeps_its_weight(spark):
+    docs = spark.range(100 * 96).selectExpr("id as doc_id", "cast(id % 100 as string) as source")
+    weights = {str(i): 3 if i == 99 else 1 for i in range(100)}
+    rows = mixing.mixed(docs, weights).where("mix_place = 0 and mix_slot < 102").collect()
+    assert Counter(r.source for r in rows) == weights
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet").withColumn("unseen", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
