@@ -2,8 +2,9 @@
 
 Patterns propose spans, checksums and digit counts confirm them, and words just
 before a span raise its score.  Email and IP addresses, card and phone numbers
-are reported whenever they are valid.  Bank account numbers need their mod-97
-checksum, and access tokens a word nearby that says what they are.
+are reported whenever they are valid.  Bank account numbers need the length
+of their country and their mod-97 checksum, and access tokens a word nearby that
+says what they are.
 """
 
 from __future__ import annotations
@@ -27,8 +28,20 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])")
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+")
+
+#: Characters of a bank account number, by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = {
+    country: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]){{{length - 4}}}\b") for length, names in _IBAN_LENGTHS.items() for country in names.split()
+}
+_OTHER_ACCOUNT = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]){11,30}\b")
 
 _CONTEXT = {
     "email": re.compile(r"mail|contact|write", re.I),
@@ -71,6 +84,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    free = 0  # the next number may start here at the earliest
+    for head in _IBAN.finditer(text):
+        m = _ACCOUNTS.get(head[0][:2], _OTHER_ACCOUNT).match(text, head.start())
+        if m and m.start() >= free and mod97(m[0].replace(" ", "")):
+            free = m.end()
+            yield m.span()
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     """Spans with the score that their own form gives them."""
     for start, end in _emails(text):
@@ -85,9 +107,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     for m in _PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", m.start(), m.end(), 0.7
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end(), 0.8
+    for start, end in _accounts(text):
+        yield "iban", start, end, 0.8
     for m in _SECRET.finditer(text):
         if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0])):
             yield "secret", m.start(), m.end(), 0.4

@@ -52,6 +52,21 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert kinds('commit 0123456789abcdef0123456789abcdef') == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Sample numbers of no real account.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    found = lambda text: [text[s.start : s.end] for s in find_spans(text) if s.kind == "iban"]
+    assert found(f"IBAN {german} BIC COBADEFFXXX") == [german]
+    assert found("DE89370400440532013000 2024") == ["DE89370400440532013000"]
+    assert found(f"NR12 {german} {british} AND MORE") == [german, british]
+    assert found("DE89370400440532013000X") == []
+
+
+def test_long_tokens_are_found():
+    token = "a1B2" * 200  # made up for the test
+    assert [(s.kind, s.start, s.end) for s in find_spans(f"token: {token}.")] == [("secret", 7, 807)]
+
+
 def test_masking_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é a@b.com 10.0.0.1!", 7), (2, None, None)], "doc_id long, text string, n_chars int")
     rows = without_personal_data(docs).collect()
