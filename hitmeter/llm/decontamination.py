@@ -3,12 +3,16 @@
 Texts are turned into templates: numbers, names and units become typed slots.
 Every window of eight words gets a hash of its template and of the pattern in
 which slot values repeat inside it, so "2 apples and 2 pears" matches "7 apples
-and 7 pears" but not "7 apples and 9 pears".  A document is contaminated by an
-item if it holds at least half of the item's windows.
+and 7 pears" but not "7 apples and 9 pears".  Windows of more than four slots say
+too little without their values and must match word for word, as must items of
+fewer than eight words as a whole.  A document is contaminated by an item if it
+holds at least half of the item's windows, or half of those with up to four slots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +53,20 @@ def template_hash(word: Column) -> Column:
     return F.when(word < FIRST_PLAIN, F.xxhash64(kind, F.lit(0))).otherwise(F.xxhash64(word))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
+def _windows(texts: DataFrame, key: str, short: Iterable[int], whole: bool = False) -> DataFrame:
     """One row per text and window; a null window for texts that have none.
 
+    ``short`` lists further window lengths to match word for word, with
+    ``whole`` only in texts of just that length.  Hashes of exact words are odd,
+    those of templates even.
+
     An inner explode would add a filter on the windows, and pushing it down
     would work out all words anew for every window.
     """
     words = texts.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, template_words(F.col("text")).alias("words"))
     hashed = words.select(
         key,
+        "words",
         F.transform("words", template_hash).alias("template"),
         F.when(
             F.exists("words", lambda w: w < FIRST_PLAIN),
@@ -66,38 +75,52 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     )
 
     def plain(_: Column, i: Column) -> Column:
-        return F.xxhash64(*(F.get("template", i + j) for j in range(WINDOW)))
+        return F.xxhash64(*(F.get("template", i + j) for j in range(WINDOW))).bitwiseAND(F.lit(-2).cast("long"))
+
+    def exact(i: Column, length: int) -> Column:
+        own = (F.translate(F.get("words", i + j), VALUE + UNIT, "") for j in range(length))
+        return F.xxhash64(*own).bitwiseOR(F.lit(1).cast("long"))
+
+    def exact_windows(length: int) -> Column:
+        count = F.size("words") - length + 1
+        count = F.when(count == 1, 1).otherwise(0) if whole else F.greatest(count, F.lit(0))
+        return F.transform(F.slice("words", F.lit(1), count), lambda _, i: exact(i, length))
 
     def slotted(_: Column, i: Column) -> Column:
         values = F.array_compact(F.array(*(F.get("values", i + j) for j in range(WINDOW))))
         pattern = F.transform(values, lambda v: F.array_position(values, v))
-        return F.when(F.size(values) == 0, plain(_, i)).when(F.size(values) <= MAX_SLOTS, F.xxhash64(plain(_, i), pattern))
+        alike = F.xxhash64(plain(_, i), pattern).bitwiseAND(F.lit(-2).cast("long"))
+        return F.when(F.size(values) == 0, plain(_, i)).when(F.size(values) <= MAX_SLOTS, alike).otherwise(exact(i, WINDOW))
 
     every = F.when(F.col("values").isNull(), F.transform("template", plain)).otherwise(F.transform("template", slotted))
-    whole = F.slice(every, F.lit(1), F.greatest(F.size("template") - WINDOW + 1, F.lit(0)))
-    return hashed.select(key, whole.alias("windows")).select(key, F.explode_outer("windows").alias("window"))
+    full = F.slice(every, F.lit(1), F.greatest(F.size("template") - WINDOW + 1, F.lit(0)))
+    return hashed.select(key, F.concat(full, *map(exact_windows, short)).alias("windows")).select(key, F.explode_outer("windows").alias("window"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Returns ``doc_id``, ``item_id``, ``matched`` (windows found) and
-    ``coverage`` (their share of the item's windows, at least 0.5).  ``docs``
-    needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
-    columns are ignored.  Null texts and rows without an id match nothing, nor
-    do items of fewer than eight words, too short to tell from ordinary prose.
-    Rows that repeat an id count as one document or item.
+    ``coverage`` (their share of the item's windows, or that among windows of up
+    to four slots if larger, at least 0.5).  ``docs`` needs ``doc_id`` and
+    ``text``, ``benchmark`` ``item_id`` and ``text``; other columns are ignored.
+    Null and blank texts and rows without an id match nothing.  An item of a
+    single common word is found wherever that word stands.  Rows that repeat an
+    id count as one document or item.
     """
-    items = _windows(benchmark, "item_id").where("window is not null").distinct()
+    items = _windows(benchmark, "item_id", range(1, WINDOW), whole=True).where("window is not null").distinct()
     items = saved(items, "item-windows")
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("size"))
+    n_words = benchmark.where("item_id is not null").select(F.size(template_words(F.col("text"))).alias("n")).distinct()
+    short = sorted(r["n"] for r in n_words.where(F.col("n").between(1, WINDOW - 1)).collect())
+    alike = F.count_if(F.col("window") % 2 == 0)
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("size"), alike.alias("size_alike"))
     few = items.count() <= BROADCAST_ROWS
-    found = _windows(docs, "doc_id")
+    found = _windows(docs, "doc_id", short)
     return (
         found.join(F.broadcast(items) if few else items, "window").distinct()
-        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"))
+        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"), alike.alias("matched_alike"))
         .join(F.broadcast(sizes) if few else sizes, "item_id")
-        .withColumn("coverage", F.col("matched") / F.col("size"))
+        .withColumn("coverage", F.greatest(F.col("matched") / F.col("size"), F.try_divide("matched_alike", "size_alike")))
         .where(F.col("coverage") >= COVERAGE)
         .select("doc_id", "item_id", "matched", "coverage")
     )

@@ -122,6 +122,19 @@ def test_items_are_found_with_other_numbers_names_and_units(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_number_heavy_items_are_found_word_for_word(spark):
+    series, capital = "What comes next: 2, 4, 8, 16, 32, 64?", "What is the capital of France?"
+    mixed = "Please add up all of these numbers for me now: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12"
+    docs = [
+        (1, f"A quiz. {series} Think."), (2, f"They asked, {capital.lower()}"), (3, series.replace("8", "9")), (4, capital.replace("France", "Spain")),
+        (5, mixed.replace("1, 2, 3", "7, 5, 3")),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, series), (2, capital), (5, mixed), (6, " ")], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (5, 5)]
+
+
 def test_all_planted_items_are_found_and_nothing_else(spark, small):
     docs, benchmark = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "benchmark"))
     plain = lambda text: " ".join(text.split()).lower()
