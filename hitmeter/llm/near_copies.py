@@ -4,9 +4,10 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75.  Equal sets are merged first.  Each remaining set
 then offers the shingles whose hash lies below ``KEYS / size``, about ``KEYS`` of
 them, or all of them if it is short.  Two linked sets differ in at most a
-quarter of either, so they meet at one of the rarest quarter of their keys; long
-sets keep seven standard deviations more for the draw of the hashes, which
-leaves a link odds of about 1e-9 to be missed, like those of a hash collision.
+quarter of either, so they meet at one of the rarest quarter of their keys; sets
+of more than 72 shingles, whose partners may offer only some of theirs, keep seven
+standard deviations more for the draw of the hashes, which leaves a link odds of
+less than 1e-9 to be missed.
 More frequent keys are left out, so passages that many documents quote do not
 form groups.
 
@@ -171,7 +172,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     offered = distinct.agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
     common = offered.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
     sizes = distinct.agg(F.first("n").alias("n"), F.first(F.size("keys")).alias("offers"))
-    spare = SPARE * F.sqrt(0.1875 * F.col("offers") * F.greatest(1 - 0.75 * KEYS / F.col("n"), F.lit(0.0)))
+    spare = SPARE * F.when(F.col("n") > 0.75 * KEYS, F.sqrt(0.1875 * F.col("offers"))).otherwise(0.0)
     left_out = F.greatest(F.col("offers") - F.floor(0.25 * F.col("offers") + spare) - 1, F.lit(0)).cast("int")
     postings = saved(
         offered.join(common, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("shared"))

@@ -57,6 +57,13 @@ def test_groups_equal_brute_force(spark):
     assert result(spark, rows) == expected(rows)
 
 
+def test_text_inside_a_longer_one_links_when_few_keys_are_shared(spark):
+    # 96 of 128 shingles, similarity 0.75; by their hashes the longer text offers only 55 of the 96.
+    words = [f"w1138x{i}" for i in range(132)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words))]
+    assert result(spark, rows) == [(1, 96, 1), (2, 128, 1)]
+
+
 def test_real_texts_equal_brute_force(spark, tiny):
     rows = [tuple(r) for r in spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text").collect()]
     assert result(spark, rows) == expected(rows)
