@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.llm import (
-    decontamination, languages, licenses, mixing, near_copies, personal_data, quality_model, quality_rules, token_counts, warc,
+    decontamination, languages, licenses, mixing, near_copies, personal_data, quality_model, quality_rules, ranked_search,
+    token_alignment, token_counts, vector_copies, warc,
 )
-from hitmeter.llm.tables import read_corpus
+from hitmeter.llm.tables import read_corpus, saved
 from hitmeter.sources.workspace import run_folder
 
 GOOD_SCORE = 0.3
@@ -79,3 +80,25 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies in the folder ``TOKENIZER_DIR`` line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment.aligned(read_corpus(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = saved(found.select("row", "doc_id", "n_a", "n_b", "n_overlaps", "n_groups", "n_links", digest, "links"), "alignment")
+    return found.join(token_alignment.link_strength(found), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")), "groups_sha256", "n_overlaps",
+    )
+
+
+def lexical_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_matches(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-copy group of every vector."""
+    return vector_copies.vector_copy_groups(read_corpus(spark, tables_dir, "embeddings"))
