@@ -12,6 +12,7 @@ linked over the whole corpus shows which entries stand for each other.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +28,9 @@ from tokenizers import Tokenizer
 from hitmeter.llm.hashing import slices
 from hitmeter.llm.tables import saved
 
-SLICE = 2 << 20  # characters tokenized at once
+SLICE = 1 << 19  # characters tokenized at once
+# How byte-level vocabularies split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_GROUP = 1 << 12  # groups with more links are counted by distinct tokens
 FREQUENT = 1 << 20  # most linked entry pairs that are broadcast
 
@@ -48,16 +52,59 @@ def _piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
 
 
+class ByteTokens:
+    """A byte-level tokenizer from a file of the ``tokenizers`` library.
+
+    Its entries are numbered in the order of their merges, so ``tiktoken``, which is several
+    times faster, gives the same ids.  Only very long blank runs overflow it; texts with
+    these go through the library itself.
+    """
+
+    _LONG_BLANK = re.compile(r"\s{10000}")
+
+    def __init__(self, file: str):
+        self.slow = Tokenizer.from_file(file)
+        self.slow.encode_special_tokens = True
+        codes = byte_level_codes()
+        special = set(self.slow.get_added_tokens_decoder())
+        entries = [self.slow.id_to_token(i) for i in range(self.slow.get_vocab_size())]
+        self.entries = [e.encode() if i in special else bytes(codes[c] for c in e) for i, e in enumerate(entries)]
+        ranks = {e: i for i, e in enumerate(self.entries) if i not in special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if self._LONG_BLANK.search(text):
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+
+
+class PieceTokens:
+    """A SentencePiece tokenizer, which sets a space before each text by itself."""
+
+    def __init__(self, file: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=file)
+        self.entries = [self._bytes(i) for i in range(self.model.get_piece_size())]
+
+    def _bytes(self, i: int) -> bytes:
+        piece = self.model.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text), np.int64)
+
+
 @lru_cache(maxsize=2)
-def _tokenizers(byte_file: str, piece_file: str):
-    """Both tokenizers, with each entry's bytes."""
-    first = Tokenizer.from_file(byte_file)
-    first.encode_special_tokens = True
-    codes = byte_level_codes()
-    entries = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
-    a_bytes = [bytes(codes[c] for c in e) if all(c in codes for c in e) else e.encode() for e in entries]
-    second = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-    return first, a_bytes, second, [_piece_bytes(second, i) for i in range(second.get_piece_size())]
+def _tokenizers(byte_file: str, piece_file: str) -> tuple[ByteTokens, PieceTokens]:
+    return ByteTokens(byte_file), PieceTokens(piece_file)
+
+
+def _tokens(text: str | None, first: ByteTokens, second: PieceTokens) -> tuple[np.ndarray, np.ndarray]:
+    """A text's ids on both sides; none if one side does not give back its bytes."""
+    if text:
+        raw, a, b = f" {text}".encode(), first.encode(f" {text}"), second.encode(text)
+        if all(b"".join(map(side.entries.__getitem__, ids.tolist())) == raw for side, ids in ((first, a), (second, b))):
+            return a, b
+    return np.empty(0, np.int64), np.empty(0, np.int64)
 
 
 def _covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -107,22 +154,16 @@ def _names(size_a: int, size_b: int) -> list[str]:
 
 def align(texts: Sequence[str | None], byte_file: str, piece_file: str) -> Iterator[tuple]:
     """For each text: tokens on both sides, overlaps, groups, links, the groups as text, and linked entries of A and B with their uses."""
-    first, a_bytes, second, b_bytes = _tokenizers(byte_file, piece_file)
-    size_a, size_b = len(a_bytes), len(b_bytes)
-    spaced = [f" {t}" if t else "" for t in texts]
-    a_ids = [e.ids for e in first.encode_batch_fast(spaced, add_special_tokens=False)]
-    b_ids = second.encode([t or "" for t in texts], num_threads=1)
-    for i, text in enumerate(spaced):
-        raw = text.encode()
-        if not raw or b"".join(map(a_bytes.__getitem__, a_ids[i])) != raw or b"".join(map(b_bytes.__getitem__, b_ids[i])) != raw:
-            a_ids[i] = b_ids[i] = []
-    n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a_ids, b_ids))
-    a, b = (np.fromiter((t for x in ids for t in x), np.int64, int(n.sum())) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+    first, second = _tokenizers(byte_file, piece_file)
+    size_a, size_b = len(first.entries), len(second.entries)
+    sides = list(zip(*(_tokens(t, first, second) for t in texts)))
+    n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in sides)
+    a, b = map(np.concatenate, sides)
     if not len(a):
         yield from ((0, 0, 0, 0, 0, "", a, a, a) for _ in texts)
         return
     # Positions count on from text to text, so a start is covered by a token of its own text.
-    a_len, b_len = (np.array([len(e) for e in entries], np.int64)[x] for entries, x in ((a_bytes, a), (b_bytes, b)))
+    a_len, b_len = (np.array([len(e) for e in entries], np.int64)[x] for entries, x in ((first.entries, a), (second.entries, b)))
     a_at, b_at = np.cumsum(a_len) - a_len, np.cumsum(b_len) - b_len
     a_opens, b_opens = _covering(a_at, b_at) == a_at, _covering(b_at, a_at) == b_at
     group_a, group_b = np.cumsum(a_opens) - 1, np.cumsum(b_opens) - 1

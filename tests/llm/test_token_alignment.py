@@ -14,6 +14,7 @@ TEXTS = [
     None, "", " ", "a", "▁x", "  two spaces", "中文字 é ﬁ", "<|endoftext|> <s></s> <0x0A>", "x\n\n\t y", "\x00z",
     "\U0001F600\U0001F601 ok", "a" * 3000, "=-" * 900, "١٢٣ 12345", "Don't count unbelievably long-winded antidisestablishmentarianism twice.",
     "the cat and the dog", "the cat and the dog", "The cat.\nThe dog.", "word " * 2000,
+    "\n \t" * 5000 + "end",
 ]
 
 
@@ -27,10 +28,11 @@ def files():
 
 def groups_of(text, files):
     """The groups of a text: both sides' tokens up to each byte where both end."""
-    first, a_bytes, second, b_bytes = token_alignment._tokenizers(*files)
+    first, second = token_alignment.ByteTokens(files[0]), token_alignment.PieceTokens(files[1])
+    a_bytes, b_bytes = first.entries, second.entries
     if not text:
         return []
-    a, b = first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)
+    a, b = first.slow.encode(" " + text, add_special_tokens=False).ids, second.model.encode(text)
     if any(b"".join(entries[i] for i in ids) != (" " + text).encode() for entries, ids in ((a_bytes, a), (b_bytes, b))):
         return []
     groups, x, y, at_a, at_b = [], [], [], 0, 0
@@ -72,7 +74,7 @@ def test_alignment_of_documents(spark, files, scratch, monkeypatch, frequent, wi
 
 def test_overlaps_are_the_tokens_that_share_bytes(files):
     text = "antidisestablishmentarianism 12345 中文"
-    _, a_bytes, _, b_bytes = token_alignment._tokenizers(*files)
+    a_bytes, b_bytes = token_alignment.ByteTokens(files[0]).entries, token_alignment.PieceTokens(files[1]).entries
     n_a, n_b, overlaps, n_groups, _, groups, *_ = next(token_alignment.align([text], *files))
     sides = [[int(i) for g in groups.split(";") for i in g.split("|")[side].split(",")] for side in (0, 1)]
     spans = []
@@ -83,6 +85,14 @@ def test_overlaps_are_the_tokens_that_share_bytes(files):
     assert overlaps == sum(a0 < b1 and b0 < a1 for a0, a1 in spans[0] for b0, b1 in spans[1])
 
 
+def test_both_byte_level_libraries_agree(files):
+    tokens = token_alignment.ByteTokens(files[0])
+    letters = [chr(c) for c in range(0x3000) if not 0xD800 <= c < 0xE000]
+    texts = [f" a{c}1{c} {c}!{c}\n{c}  b's" for c in letters] + [" " * 12_000 + "x", " <|endoftext|>" * 3]
+    for text in texts:
+        assert tokens.encode(text).tolist() == tokens.slow.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, files, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.token_alignments(spark, scratch).count() == 0
