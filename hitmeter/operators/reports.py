@@ -3,25 +3,32 @@
 All are single-pass aggregations after copies are removed, with partial
 aggregation before every shuffle so that a hot key or partition is folded
 down inside each task.  Window functions are only used over a key's own ticks
-(bounded by the time span, not the data volume) or through
-:func:`hitmeter.operators.sequences.with_previous`.
+(bounded by the time span, not the data volume) or over bounded stretches of a
+group (:mod:`hitmeter.operators.sequences`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import form_decode, key_group, split_key
-from hitmeter.operators.messages import distinct_messages, with_parse
-from hitmeter.operators.sequences import with_previous
+from hitmeter.functions.sums import LARGEST
+from hitmeter.operators.messages import distinct_messages, malformed_messages, with_parse
+from hitmeter.operators.sequences import recent_previous, with_previous
 from hitmeter.operators.windows import batch_of
 from hitmeter.settings import MeterSettings
 
 # Offsets per bucket when walking a log partition in offset order.
 OFFSET_BUCKET_BITS = 20
-# Arrival-time bucket when walking messages of one payload in arrival order.
-ARRIVAL_BUCKET_MS = 3_600_000
+# A producer retry follows the message it repeats within this time.
+RETRY_MS = 1000
+# Messages of one payload are put in order within stretches of this length.
+RETRY_BUCKET_MS = 60_000
+HOUR_MS = 3_600_000
 
 # Delivery-lag bands: (label, exclusive upper bound in ms) in ascending order;
 # negative lag is 'ahead', beyond the last bound is 'over_1h'.
@@ -330,23 +337,60 @@ def parse_error_summary(malformed: DataFrame) -> DataFrame:
     )
 
 
-def producer_retries(messages: DataFrame, within_ms: int = 1000) -> DataFrame:
-    """Messages repeating the previous message's key and payload within a second.
+def with_retry_gap(messages: DataFrame) -> DataFrame:
+    """Add ``gap_ms``, the time since the previous message with the same key and payload if that makes it a retry; else null.
 
-    Messages are grouped by exact (key, payload) and ordered by arrival, then
-    log position; a message is a retry when it arrived at most ``within_ms``
-    after the one before it.
+    ``messages`` holds one row per message, with a key and a payload, of one log.
     """
-    walked = with_previous(
-        messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()).select(
-            "log_partition", "log_offset", "msg_key", "msg_value", "arrival_ms"
-        ),
-        group=["msg_key", "msg_value"],
-        order=["arrival_ms", "log_partition", "log_offset"],
-        bucket=F.floor(F.col("arrival_ms") / F.lit(ARRIVAL_BUCKET_MS)),
-        carry=["arrival_ms"],
+    return recent_previous(
+        messages, ["msg_key", "msg_value"], ["arrival_ms", "log_partition", "log_offset"], RETRY_MS, RETRY_BUCKET_MS, "gap_ms"
     )
-    gap = F.col("arrival_ms") - F.col("prev_arrival_ms")
-    return walked.where(gap <= within_ms).select(
-        "log_partition", "log_offset", "msg_key", "msg_value", "arrival_ms", gap.alias("gap_ms")
+
+
+def producer_retries(messages: DataFrame) -> DataFrame:
+    """Messages repeating the previous message's key and payload within a second.
+
+    Messages are grouped by exact (key, payload) and ordered by arrival, then log position.
+    """
+    complete = messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    return with_retry_gap(complete.select("log_partition", "log_offset", "msg_key", "msg_value", "arrival_ms")).where("gap_ms is not null")
+
+
+def usage_statement(logs: Sequence[DataFrame]) -> DataFrame:
+    """True usage per client and hour of event time: all valid messages of ``logs``, stale ones included, without retries.
+
+    Messages are summed per key and hour before keys are decoded; keys that decode alike
+    are summed together, and all that do not decode have a null group and client.
+    """
+    hour = F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS))
+    per_key = []
+    for log in logs:
+        parsed = with_parse(log.select("log_partition", "log_offset", "msg_key", "msg_value", "arrival_ms")).where("reason is null")
+        own = with_retry_gap(distinct_messages(parsed.drop("reason"))).where("gap_ms is null")
+        per_key.append(own.select("msg_key", hour.alias("hour_ms"), "hits"))
+    usage = reduce(DataFrame.unionByName, per_key).groupBy("msg_key", "hour_ms").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.col("hits").cast("decimal(38,0)")).alias("hits"),
     )
+    group, client = split_key("msg_key")
+    names = usage.select(form_decode(group).alias("g"), form_decode(client).alias("c"), "hour_ms", "messages", "hits")
+    known = F.col("g").isNotNull() & F.col("c").isNotNull()
+    top = F.lit(LARGEST).cast("decimal(38,0)")
+    total = F.sum("hits")
+    return names.groupBy(
+        F.when(known, F.col("g")).alias("request_group"), F.when(known, F.col("c")).alias("client_key"), "hour_ms"
+    ).agg(F.sum("messages").alias("messages"), F.greatest(F.least(total, top), -top - 1).cast("bigint").alias("hits"))
+
+
+def strict_parse_stops(log: DataFrame) -> DataFrame:
+    """Per log partition, where a reader stops that fails on the first malformed message, and what it leaves unread.
+
+    The stops come from the few malformed messages; a second look at the log only
+    counts positions before and after them.  Nothing is sorted.
+    """
+    stops = malformed_messages(log).groupBy("log_partition").agg(F.min(F.struct("log_offset", "reason")).alias("stop"))
+    positions = log.select("log_partition", "log_offset").distinct()
+    stop = F.col("stop.log_offset")
+    return positions.join(stops, "log_partition", "left").groupBy("log_partition", "stop").agg(
+        _count_if(stop.isNull() | (F.col("log_offset") < stop)).alias("parsed"), _count_if(F.col("log_offset") > stop).alias("unread")
+    ).select("log_partition", "parsed", stop.alias("stop_offset"), "stop.reason", "unread")

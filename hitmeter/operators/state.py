@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import form_encode
 from hitmeter.functions.docs import count_doc, doc_count
+from hitmeter.operators.sequences import running_totals
 from hitmeter.settings import MeterSettings
 
 
@@ -251,8 +252,7 @@ def live_docs_per_tick(changes: DataFrame, tick_step_ms: int = 2000) -> DataFram
     becomes an interval of visibility ``[tick, min(next change, expiry))``;
     +1 / -1 events at its first and first-after-end tick are summed per tick
     and accumulated over the tick grid.  Per-document work is one window over
-    the document's own writes; the only global step runs over the tick grid,
-    whose size depends on the time span, not on the data volume.
+    the document's own writes, and the ticks are summed up in blocks.
     """
     winners = changes.groupBy("doc_key", "tick_ms").agg(
         F.max_by(F.struct("op", "doc", "expires_ms"), "change_seq").alias("w")
@@ -279,19 +279,53 @@ def live_docs_per_tick(changes: DataFrame, tick_step_ms: int = 2000) -> DataFram
         (-F.col("n")).alias("d_count"),
     )
     deltas = start.unionByName(stop).groupBy("tick_ms").agg(
-        F.sum("d_docs").alias("d_docs"), F.sum("d_count").alias("d_count")
+        F.sum("d_docs").alias("live_docs"), F.sum("d_count").alias("total_count")
     )
-    grid = changes.agg(
-        _ceil_to(F.min("tick_ms"), tick_step_ms).alias("lo"), F.max("tick_ms").alias("hi")
-    ).select(
-        F.explode(F.sequence("lo", "hi", F.lit(tick_step_ms).cast("bigint"))).alias("tick_ms")
-    )
-    running = Window.orderBy("tick_ms").rowsBetween(Window.unboundedPreceding, 0)
-    return grid.join(deltas, "tick_ms", "left").select(
-        "tick_ms",
-        F.sum(F.coalesce("d_docs", F.lit(0))).over(running).cast("bigint").alias("live_docs"),
-        F.sum(F.coalesce("d_count", F.lit(0))).over(running).cast("bigint").alias("total_count"),
+    bounds = changes.agg(_ceil_to(F.min("tick_ms"), tick_step_ms).alias("lo"), F.max("tick_ms").alias("hi"))
+    return running_totals(deltas, bounds, tick_step_ms, ["live_docs", "total_count"])
+
+
+def _visible(points: DataFrame, step_ms: int, look_ms: int, side: str) -> DataFrame:
+    """When a document's visible text changes: ``doc_key``, ``tick_ms`` and ``side`` (whether it is there, and its text).
+
+    ``points`` has the deciding write ``w`` (op, doc, expires_ms) from each ``tick_ms`` on.
+    """
+    by_doc = Window.partitionBy("doc_key").orderBy("tick_ms")
+    there = (F.col("w.op") == "upsert") & (F.col("w.expires_ms") > F.col("tick_ms") + look_ms)
+    gone = _ceil_to(F.col("w.expires_ms") - look_ms, step_ms)
+    absent = F.struct(F.lit(False).alias("there"), F.lit(None).cast("string").alias("doc"))
+    state = F.when(there, F.struct(F.lit(True).alias("there"), F.col("w.doc").alias("doc"))).otherwise(absent)
+    following = F.lead("tick_ms").over(by_doc)
+    expiry = F.when(there & (following.isNull() | (gone < following)), F.struct(gone.alias("tick_ms"), absent.alias(side)))
+    turns = F.array_compact(F.array(F.struct("tick_ms", state.alias(side)), expiry))
+    return points.select("doc_key", turns.alias("turns")).select("doc_key", F.explode("turns").alias("t")).select("doc_key", "t.*")
+
+
+def store_accuracy(changes: DataFrame, writes: DataFrame, step_ms: int = 2000, look_ms: int = 1000) -> DataFrame:
+    """Per tick, how the store as written differed from the documents due, ``look_ms`` after the tick.
+
+    ``due`` documents should be seen then; ``missing`` ones were not, ``wrong`` ones had another text,
+    and ``extra`` ones were seen but not due.  What is due follows the changes' ticks, what was
+    seen the order in which writes were applied.  Both are timelines of each document; one sweep
+    over them finds where the comparison changes, and these turns are summed up tick by tick.
+    """
+    seen_from = lambda time: _ceil_to(F.col(time) - look_ms, step_ms).alias("tick_ms")
+    change = F.struct("op", "doc", "expires_ms")
+    due = changes.groupBy("doc_key", seen_from("tick_ms")).agg(F.max_by(change, F.struct(changes.tick_ms, "change_seq")).alias("w"))
+    sent = writes.where("written_ms is not null").join(changes, "change_seq")
+    seen = sent.groupBy("doc_key", seen_from("written_ms")).agg(F.max_by(change, F.struct("written_ms", "write_id")).alias("w"))
+    turns = _visible(due, step_ms, look_ms, "due").unionByName(_visible(seen, step_ms, look_ms, "seen"), allowMissingColumns=True)
+    by_doc = Window.partitionBy("doc_key").orderBy("tick_ms")
+    timeline = turns.groupBy("doc_key", "tick_ms").agg(F.max("due").alias("due"), F.max("seen").alias("seen")).select(
+        "doc_key", "tick_ms", *(F.last(side, ignorenulls=True).over(by_doc).alias(side) for side in ("due", "seen"))
     )
+    is_due, is_seen = (F.coalesce(f"{side}.there", F.lit(False)) for side in ("due", "seen"))
+    differs = ~F.col("due.doc").eqNullSafe(F.col("seen.doc"))
+    kinds = {"due": is_due, "missing": is_due & ~is_seen, "wrong": is_due & is_seen & differs, "extra": is_seen & ~is_due}
+    marked = timeline.select("doc_key", "tick_ms", *(kind.cast("long").alias(name) for name, kind in kinds.items()))
+    deltas = marked.select("tick_ms", *((F.col(k) - F.coalesce(F.lag(k).over(by_doc), F.lit(0))).alias(k) for k in kinds))
+    bounds = changes.agg(_ceil_to(F.min("tick_ms"), step_ms).alias("lo"), F.max("tick_ms").alias("hi"))
+    return running_totals(deltas.groupBy("tick_ms").agg(*(F.sum(k).alias(k) for k in kinds)), bounds, step_ms, list(kinds))
 
 
 def redundant_writes(changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Counting fans each admitted batch out to the ticks it shows at and sums per
 ``(key, tick)`` in one aggregation.  The fan-out follows the shuffle on the
 message id, so Spark's partial (map-side) aggregation collapses a hot key's
 rows in every task before anything moves; no single key ever has to fit in
-one task.
+one task.  Sums are held at the limits of BIGINT.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmeter.functions.sums import capped_sum
 from hitmeter.operators.messages import MESSAGE_ID, distinct_messages, parse_valid
 from hitmeter.settings import MeterSettings
 
@@ -84,7 +85,7 @@ def hit_counts(
     fanned = admitted.select(*by, "key", "batch_ms", "hits", _offsets(settings.ticks_per_batch))
     return fanned.groupBy(
         *by, "key", (F.col("batch_ms") + F.col("_i") * F.lit(s)).alias("tick_ms")
-    ).agg(F.sum(F.when(F.col("_i") < n, F.col("hits")).otherwise(F.lit(0))).alias("count"))
+    ).agg(capped_sum(F.when(F.col("_i") < n, F.col("hits")).otherwise(F.lit(0))).alias("count"))
 
 
 def window_sums(
@@ -95,7 +96,7 @@ def window_sums(
     fanned = admitted.select(*by, "key", "batch_ms", "hits", _offsets(settings.slides_per_window))
     return fanned.groupBy(
         *by, "key", (F.col("batch_ms") + F.col("_i") * F.lit(s)).alias("tick_ms")
-    ).agg(F.sum("hits").alias("count"))
+    ).agg(capped_sum(F.col("hits")).alias("count"))
 
 
 def active_keys(
@@ -120,5 +121,5 @@ def total_hits(admitted: DataFrame) -> DataFrame:
     """One row: number of admitted messages and the sum of their hits."""
     return admitted.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
+        F.coalesce(capped_sum(F.col("hits")), F.lit(0)).alias("hits"),
     )

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hitmeter.functions.sums import capped_sum
 from hitmeter.operators import messages as msg
-from hitmeter.operators import state, windows
+from hitmeter.operators import reports, state, windows
 from hitmeter.operators.generate import generate_requests
+from hitmeter.operators.limits import limited_requests
 from hitmeter.plans.counting import DEFAULTS
 from hitmeter.plans.load import settings_reason
 from hitmeter.plans.store_reports import REPORT_MS, SNAPSHOT_MS
-from hitmeter.settings import MeterSettings
+from hitmeter.settings import HITS_PER_WINDOW, MeterSettings
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.folders import VersionedTable, publish_messages, read_messages
 from hitmeter.sources.tables import CHANGES_SCHEMA, COUNTS_SCHEMA, DOCS_SCHEMA, read_table
@@ -47,6 +49,26 @@ def gateway_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, f"{folder}/messages", schema).drop("log_partition")
 
 
+def limit_requests_job(
+    spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS, limit: int = HITS_PER_WINDOW
+) -> DataFrame:
+    """Decide for every gateway request whether its key's rate limit refuses it; incomplete requests go to quarantine."""
+    folder = run_folder(spark, "limit_requests_job")
+    requests = read_table(spark, tables_dir, "gateway_requests")
+    msg.incomplete_requests(requests).select("request_id", "reason").write.parquet(f"{folder}/quarantine")
+    admitted = windows.admitted_messages(read_table(spark, tables_dir, "request_log"), settings)
+    return limited_requests(msg.encode_requests(requests), admitted, settings, limit)
+
+
+def usage_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State each client's usage per hour over both message sources; malformed messages go to quarantine."""
+    folder = run_folder(spark, "usage_statement_job")
+    logs = {name: read_table(spark, tables_dir, name) for name in ("request_log", "edge_log")}
+    for name, log in logs.items():
+        msg.malformed_messages(log).write.parquet(f"{folder}/quarantine/source={name}")
+    return reports.usage_statement(list(logs.values()))
+
+
 def stress_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate every profile's traffic, encode it and publish it by key."""
     folder = run_folder(spark, "stress_traffic_job")
@@ -62,13 +84,13 @@ def replay_log(log: DataFrame, folder: str, settings: MeterSettings) -> DataFram
 
     Writes ``quarantine`` (malformed messages with reasons), ``changes`` (one
     upsert or delete per key and tick) and the store table as it stands after
-    the last tick (version 0 of ``store``).  Returns the change log read back.
+    the last tick.  Returns the change log read back.
     """
     msg.malformed_messages(log).write.parquet(f"{folder}/quarantine")
     counts = windows.hit_counts(windows.admitted_messages(log, settings), settings)
     state.state_changes(counts, settings).write.parquet(f"{folder}/changes")
     changes = log.sparkSession.read.schema(_CHANGE_LOG_SCHEMA).parquet(f"{folder}/changes")
-    table = store_sink.store_table(log.sparkSession, f"{folder}/store")
+    table = store_sink.StoreTable(log.sparkSession, f"{folder}/store")
     store_sink.write_state(changes, table, 0)
     return changes
 
@@ -95,7 +117,7 @@ def site_changes(log: DataFrame, sites: DataFrame) -> DataFrame:
         "slide_ms", "window_ms", "key", "hits", "batch_ms", F.explode(F.sequence(F.lit(0), 3 * turns - 2)).alias("_i")
     )
     counts = fanned.groupBy("slide_ms", "window_ms", "key", (F.col("batch_ms") + F.col("_i") * slide).alias("tick_ms")).agg(
-        F.sum(F.when(F.col("_i") < turns, F.col("hits")).otherwise(F.lit(0))).alias("count")
+        capped_sum(F.when(F.col("_i") < turns, F.col("hits")).otherwise(F.lit(0))).alias("count")
     )
     ttl = F.floor(window / 1000) * 1000
     return state.changes_from_counts(counts.join(usable, ["slide_ms", "window_ms"]), ttl, F.col("site"), keep=("site",))
@@ -133,9 +155,9 @@ def write_state(
     """Apply the counting job's changes to a store table, batch by batch.
 
     The changes are written once (cutting the lineage), split into
-    ``batches`` tick ranges up to ``at_ms``, and applied in tick order as one
-    table version each; the last batch is applied twice to show that a replay
-    leaves the table unchanged.  Returns the final version.
+    ``batches`` tick ranges up to ``at_ms``, and applied in tick order, one by
+    one; the last batch is applied twice, since a replay leaves the table
+    unchanged.  Returns the documents that the table holds then.
     """
     folder = run_folder(spark, "write_state")
     log = read_table(spark, tables_dir, "request_log")
@@ -143,7 +165,7 @@ def write_state(
     state.state_changes(counts, settings).where(F.col("tick_ms") <= at_ms).write.parquet(f"{folder}/changes")
     changes = spark.read.schema(_CHANGE_LOG_SCHEMA).parquet(f"{folder}/changes")
     bounds = changes.agg(F.min("tick_ms"), F.max("tick_ms")).first()
-    table = store_sink.store_table(spark, f"{folder}/store")
+    table = store_sink.StoreTable(spark, f"{folder}/store")
     if bounds[0] is None:
         return table.read()
     lo, hi = bounds[0], bounds[1] + 1

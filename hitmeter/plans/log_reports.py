@@ -122,6 +122,11 @@ def producer_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.producer_retries(msg.dedupe_log(_log(spark, tables_dir)))
 
 
+def strict_parse_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where strict parsing would stop in each log partition, and what it leaves unread."""
+    return reports.strict_parse_stops(_log(spark, tables_dir))
+
+
 def group_counts(spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS) -> DataFrame:
     """Window counts rolled up to decoded request groups per tick."""
     return reports.group_counts(hit_counts(spark, tables_dir, settings))

@@ -55,6 +55,11 @@ def store_write_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.write_lag(_changes(spark, tables_dir), read_table(spark, tables_dir, "store_writes"))
 
 
+def store_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tick, how far late, failed and disordered writes made the store differ from the documents due."""
+    return state.store_accuracy(_changes(spark, tables_dir), read_table(spark, tables_dir, "store_writes"))
+
+
 def redundant_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays and deletes of absent documents."""
     return state.redundant_writes(_changes(spark, tables_dir))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 DEFAULT_SLIDE_MS = 2000
 DEFAULT_WINDOW_MS = 10000
 DEFAULT_SITE = "hq"
+# The rate limit that reports and notices use unless told otherwise.
+HITS_PER_WINDOW = 100
 
 
 class InvalidSettings(ValueError):

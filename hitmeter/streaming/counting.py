@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.functions.payload import parsed_columns, reject_reason
+from hitmeter.functions.sums import capped_sum
 from hitmeter.operators.state import changes_from_counts
 from hitmeter.operators.windows import batch_of
 from hitmeter.settings import MeterSettings
@@ -119,17 +120,22 @@ def _tick(window_col: str = "window") -> Column:
     return F.unix_millis(F.col(f"{window_col}.end"))
 
 
-def stream_hit_counts(rows: DataFrame, settings: MeterSettings) -> DataFrame:
-    """Hit counts with explicit zeros from clocked messages (append mode)."""
+def _stream_counts(rows: DataFrame, settings: MeterSettings) -> DataFrame:
+    """Hit counts with explicit zeros and their ``window``."""
     s, w = settings.slide_ms, settings.window_ms
     kept = _admitted_or_clock(rows, settings)
     in_window = F.col("arrival_ms") >= F.unix_millis(F.col("window.end")) - F.lit(w)
     kept = kept.withColumn("key", F.col("msg_key"))
     out = kept.groupBy("key", F.window("_ts", _ms(3 * w - s), _ms(s))).agg(
-        F.sum(F.when(~F.col("_clock") & in_window, F.col("hits")).otherwise(F.lit(0))).alias("count"),
+        capped_sum(F.when(~F.col("_clock") & in_window, F.col("hits")).otherwise(F.lit(0))).alias("count"),
         F.max((~F.col("_clock")).cast("int")).alias("_data"),
     )
-    return out.where(F.col("_data") == 1).select("key", _tick().alias("tick_ms"), "count")
+    return out.where(F.col("_data") == 1).select("key", _tick().alias("tick_ms"), "count", "window")
+
+
+def stream_hit_counts(rows: DataFrame, settings: MeterSettings) -> DataFrame:
+    """Hit counts with explicit zeros from clocked messages (append mode)."""
+    return _stream_counts(rows, settings).drop("window")
 
 
 def stream_window_sums(rows: DataFrame, settings: MeterSettings) -> DataFrame:
@@ -137,12 +143,31 @@ def stream_window_sums(rows: DataFrame, settings: MeterSettings) -> DataFrame:
     s, w = settings.slide_ms, settings.window_ms
     kept = _admitted_or_clock(rows, settings).withColumn("key", F.col("msg_key"))
     out = kept.groupBy("key", F.window("_ts", _ms(w), _ms(s))).agg(
-        F.sum(F.when(~F.col("_clock"), F.col("hits")).otherwise(F.lit(0))).alias("count"),
+        capped_sum(F.when(~F.col("_clock"), F.col("hits")).otherwise(F.lit(0))).alias("count"),
         F.max((~F.col("_clock")).cast("int")).alias("_data"),
     )
     return out.where(F.col("_data") == 1).select("key", _tick().alias("tick_ms"), "count")
 
 
+def stream_limit_notices(rows: DataFrame, settings: MeterSettings, limit: int) -> DataFrame:
+    """A notice whenever a key's count reaches ``limit`` (block) or falls below it again (release).
+
+    Every count also takes part in the next tick, so both sides of a tick meet in one
+    further aggregation; a key without a count has 0.  Each notice is final when written.
+    """
+    s = settings.slide_ms
+    end = F.unix_millis("both.end")
+    at = lambda tick: F.coalesce(F.max(F.when(F.col("tick_ms") == tick, F.col("count"))), F.lit(0))
+    sides = (
+        _stream_counts(rows, settings).select("key", "tick_ms", "count", F.window(F.window_time("window"), _ms(2 * s), _ms(s)).alias("both"))
+        .groupBy("key", "both").agg(at(end).alias("count"), at(end - s).alias("before"))
+    )
+    notice = F.when((F.col("count") >= limit) & (F.col("before") < limit), F.lit("block")).when(
+        (F.col("count") < limit) & (F.col("before") >= limit), F.lit("release")
+    )
+    return sides.select("key", end.alias("tick_ms"), notice.alias("notice"), "count").where("notice is not null")
+
+
 def stream_change_log(rows: DataFrame, settings: MeterSettings) -> DataFrame:
     """Store changes of the streaming counts for the settings' site."""
     return changes_from_counts(stream_hit_counts(rows, settings), settings.ttl_ms, settings.site)
@@ -222,17 +247,6 @@ def log_stream(spark: SparkSession, path: str, source: str, schema, max_files_pe
     return tag_source(reader.load(path), source)
 
 
-def live_clock(spark: SparkSession, settings: MeterSettings, trail_ms: int) -> DataFrame:
-    """Clock ticks for live metering, ``trail_ms`` behind the wall clock.
-
-    Messages may take that long from their arrival in the log to being read.
-    """
-    per_second = max(1, 1000 // settings.slide_ms)
-    return spark.readStream.format("rate").option("rowsPerSecond", per_second).load().select(
-        (F.unix_millis("timestamp") - F.lit(trail_ms)).alias("clock_ms")
-    )
-
-
 def file_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Clock ticks read from JSON files in ``folder`` (``{"clock_ms": ...}``)."""
     return spark.readStream.schema("clock_ms bigint").json(folder)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmeter.operators.generate import seeded_hits
-from hitmeter.settings import MeterSettings
+from hitmeter.settings import HITS_PER_WINDOW, MeterSettings
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.tables import COUNTS_SCHEMA, LOG_SCHEMA, table_path, read_table
 from hitmeter.sources.workspace import make_folder, run_folder
@@ -26,6 +26,14 @@ DEFAULTS = MeterSettings()
 QUARANTINE_SCHEMA = T.StructType(
     list(LOG_SCHEMA.fields) + [T.StructField("reason", T.StringType())]
 )
+NOTICES_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("tick_ms", T.LongType()),
+        T.StructField("notice", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
 CHANGES_SCHEMA = T.StructType(
     [
         T.StructField("doc_key", T.StringType()),
@@ -54,15 +62,15 @@ def _rows(spark, tables_dir, clock_folder, sources=("request_log",)):
     return sc.clocked_messages(logs, sc.file_clock(spark, clock_folder))
 
 
-def _append_to_files(df: DataFrame, folder: str, name: str):
-    return (
+def _append_to_files(df: DataFrame, folder: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{folder}/{name}")
         .option("checkpointLocation", f"{folder}/checkpoints/{name}")
         .queryName(f"{name}_{folder.rsplit('/', 1)[-1][:8]}")
-        .start()
     )
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def _single(spark: SparkSession, tables_dir: str, job: str, build, schema, sources=("request_log",)):
@@ -93,6 +101,14 @@ def stream_change_log(spark: SparkSession, tables_dir: str, settings: MeterSetti
                    lambda rows: sc.stream_change_log(rows, settings), CHANGES_SCHEMA)
 
 
+def limit_notices_job(
+    spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS, limit: int = HITS_PER_WINDOW
+) -> DataFrame:
+    """Notices to gateways: when a key reaches its rate limit and when it is free again."""
+    return _single(spark, tables_dir, "limit_notices_job",
+                   lambda rows: sc.stream_limit_notices(rows, settings, limit), NOTICES_SCHEMA)
+
+
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed messages routed to a quarantine table as they arrive."""
     return _single(spark, tables_dir, "stream_quarantine", sc.stream_quarantine, QUARANTINE_SCHEMA)
@@ -145,10 +161,9 @@ def metered_batch_writer(spark: SparkSession, folder: str, settings: MeterSettin
 
     For micro-batch ``n`` it writes ``counts/batch_id=n`` and
     ``changes/batch_id=n`` (replacing any partial output of an earlier
-    attempt) and applies the changes to the store table as version ``n``
-    (skipped when that version exists), keeping each document's last change.
+    attempt) and applies the changes to the store table, once for each ``n``.
     """
-    table = store_sink.store_table(spark, f"{folder}/store")
+    table = store_sink.StoreTable(spark, f"{folder}/store")
 
     def write_batch(counts: DataFrame, batch_id: int) -> None:
         counts = counts.persist()
@@ -163,36 +178,21 @@ def metered_batch_writer(spark: SparkSession, folder: str, settings: MeterSettin
     return write_batch
 
 
-def start_metering(rows: DataFrame, folder: str, settings: MeterSettings) -> list[StreamingQuery]:
-    """Start counting clocked messages into ``folder``: counts, changes, store and quarantine."""
+def start_metering(rows: DataFrame, folder: str, write_batch, settings: MeterSettings, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start counting clocked messages into ``folder``: counts, changes and store by ``write_batch``, and quarantine."""
     counted = (
-        sc.stream_hit_counts(rows, settings)
-        .writeStream.foreachBatch(metered_batch_writer(rows.sparkSession, folder, settings))
-        .option("checkpointLocation", f"{folder}/checkpoints/counts")
-        .start()
+        sc.stream_hit_counts(rows, settings).writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{folder}/checkpoints/counts")
     )
-    return [counted, _append_to_files(sc.stream_quarantine(rows), folder, "quarantine")]
-
-
-def start_live_metering(
-    logs: list[DataFrame], folder: str, settings: MeterSettings = DEFAULTS, trail_ms: int = 10_000
-) -> list[StreamingQuery]:
-    """Meter live logs (see ``counting.log_stream``) by the wall clock until the queries are stopped.
-
-    A tick is final ``trail_ms`` after it has passed; idle keys count down to
-    zero without new messages.  Starting again on the same ``folder`` goes on
-    where the job left off.
-    """
-    spark = logs[0].sparkSession
-    with sc.clock_decides(spark):
-        return start_metering(sc.clocked_messages(logs, sc.live_clock(spark, settings, trail_ms)), folder, settings)
+    counted = (counted.trigger(**trigger) if trigger else counted).start()
+    return [counted, _append_to_files(sc.stream_quarantine(rows), folder, "quarantine", trigger)]
 
 
 def _meter(spark: SparkSession, tables_dir: str, job: str, sources, settings: MeterSettings) -> DataFrame:
     folder = run_folder(spark, job)
 
     def start(clock_folder):
-        return start_metering(_rows(spark, tables_dir, clock_folder, sources), folder, settings)
+        rows = _rows(spark, tables_dir, clock_folder, sources)
+        return start_metering(rows, folder, metered_batch_writer(spark, folder, settings), settings)
 
     replay_to_end(spark, start, make_folder(spark, f"{folder}/clock"))
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts").select("key", "tick_ms", "count")

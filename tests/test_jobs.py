@@ -1,17 +1,18 @@
 """Jobs that write: store tables, message folders, per-site change logs."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import form_decode
 from hitmeter.operators import reports, sketches, state, windows
-from hitmeter.operators.messages import encode_requests
+from hitmeter.operators.messages import dedupe_log, encode_requests, parse_requests
 from hitmeter.settings import MeterSettings, settings_problem
 from hitmeter.plans import counting, jobs, store_reports
 from hitmeter.sources import store as store_sink
 from hitmeter.sources.folders import VersionedTable
-from hitmeter.sources.tables import DOCS_SCHEMA
+from hitmeter.sources.tables import DOCS_SCHEMA, LOG_SCHEMA
 
 
 def same(a, b):
@@ -43,7 +44,7 @@ def test_values_at_the_edges(spark):
 
 
 def test_write_state_equals_last_change_and_replay_is_harmless(spark, tiny, scratch):
-    table = store_sink.store_table(spark, os.path.join(scratch, "store"))
+    table = store_sink.StoreTable(spark, os.path.join(scratch, "store"))
     ch = counting.state_changes(spark, tiny).where(F.col("tick_ms") <= 1709557200000)
     store_sink.write_state(ch.where(F.col("tick_ms") < 1709555400000), table, 0)
     store_sink.write_state(ch.where(F.col("tick_ms") >= 1709555400000), table, 1)
@@ -56,6 +57,72 @@ def test_write_state_equals_last_change_and_replay_is_harmless(spark, tiny, scra
     assert same(jobs.write_state(spark, tiny), want)
 
 
+def test_store_table_keeps_few_runs_and_the_last_changes(spark, scratch):
+    """Twelve random batches against a dictionary, with replays and a new process in between."""
+    rng, root, expected = random.Random(4), os.path.join(scratch, "store"), {}
+    table = store_sink.StoreTable(spark, root)
+    for batch in range(12):
+        rows = [(f"k{rng.randrange(12)}", 2 * batch + rng.randrange(2), rng.choice(["upsert", "upsert", "delete"])) for _ in range(rng.choice([0, 3, 9]))]
+        rows = list({(doc, tick): (doc, tick, op) for doc, tick, op in rows}.values())
+        for doc, tick, op in sorted(rows, key=lambda r: r[1]):
+            expected.pop(doc, None)
+            if op == "upsert":
+                expected[doc] = (str(tick), tick + 9)
+        changes = spark.createDataFrame(
+            [(d, t, op, str(t) if op == "upsert" else None, t + 9 if op == "upsert" else None) for d, t, op in rows],
+            "doc_key string, tick_ms long, op string, doc string, expires_ms long",
+        )
+        assert table.apply(changes, batch)
+        assert not table.apply(changes, batch) and not table.apply(changes, batch - 1)
+        if batch == 6:
+            table = store_sink.StoreTable(spark, root)
+        assert {r.doc_key: (r.doc, r.expires_ms) for r in table.read().collect()} == expected
+        assert len(table.runs()) == bin(batch + 1).count("1")
+    assert len([f for f in os.listdir(root) if f.startswith("run-")]) < 8  # merged runs are gone
+
+
+def test_usage_statement_against_plain_counting(spark):
+    """Retries across the ends of time buckets, copies, stale and malformed messages, keys that decode alike."""
+    rng = random.Random(8)
+    logs = []
+    for _ in range(2):
+        rows = []
+        for i in range(600):
+            key = rng.choice(["g:a+b", "g:a%20b", "G:x", "nocolon", "g:%ZZ", "g:", None])
+            value = rng.choice([f"{rng.randrange(3)}{rng.choice('09')}00000,{rng.choice([1, -3, 2**62])}"] * 5 + ["5", "x,1", None])
+            arrival = rng.choice([59_000, 60_000, 120_000, 3_600_000]) + rng.randrange(-1500, 1500, 250)
+            rows.append((i % 3, i, key, value, arrival))
+        logs.append(rows + rows[::7])
+    expected = {}
+    for rows in logs:
+        last = {}
+        for part, offset, key, value, arrival in sorted(set(rows), key=lambda r: (r[4], r[0], r[1])):
+            before, last[key, value] = last.get((key, value)), arrival
+            if key is None or value is None or value in ("5", "x,1") or (before is not None and arrival - before <= 1000):
+                continue
+            event, hits = map(int, value.split(","))
+            client = {"g:a+b": ("g", "a b"), "g:a%20b": ("g", "a b"), "G:x": ("G", "x"), "g:": ("g", "")}.get(key, (None, None))
+            entry = expected.setdefault((*client, event // 3_600_000 * 3_600_000), [0, 0])
+            entry[0] += 1
+            entry[1] += hits
+    got = reports.usage_statement([spark.createDataFrame(rows, LOG_SCHEMA) for rows in logs]).collect()
+    assert {(r.request_group, r.client_key, r.hour_ms): [r.messages, r.hits] for r in got} == {
+        k: [n, min(max(h, -(2**63)), 2**63 - 1)] for k, (n, h) in expected.items()
+    }
+
+
+def test_usage_statement_job_leaves_out_retries_and_malformed_messages(spark, tiny):
+    usage = jobs.usage_statement_job(spark, tiny)
+    messages = 0
+    for name in ("request_log", "edge_log"):
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{tiny}/{name}.parquet")
+        valid = parse_requests(log)
+        retries = reports.producer_retries(dedupe_log(log)).join(valid, ["log_partition", "log_offset"], "left_semi")
+        messages += valid.count() - retries.count()
+    assert usage.agg(F.sum("messages")).first()[0] == messages
+    assert usage.groupBy("request_group", "client_key", "hour_ms").count().where("count > 1").isEmpty()
+
+
 def test_publish_round_trip_keeps_keys_together(spark, tiny):
     out = jobs.publish_requests(spark, tiny)
     encoded = encode_requests(spark.read.parquet(f"{tiny}/gateway_requests.parquet"), keep=())

@@ -1,40 +1,83 @@
-"""Metering by the wall clock, user-supplied store writers, and strict parsing."""
+"""Metering by the machine's clock, user-supplied store writers, and strict parsing."""
 
 import os
-import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from hitmeter.operators import windows
 from hitmeter.operators.messages import parse_requests
 from hitmeter.plans import counting as batch
 from hitmeter.plans import jobs
 from hitmeter.settings import MeterSettings
-from hitmeter.sources.store import JsonLinesWriter, write_state_with
-from hitmeter.sources.tables import LOG_SCHEMA
-from hitmeter.streaming import counting, queries
-
-
-def test_idle_key_reaches_zero_by_the_wall_clock(spark, scratch):
-    settings = MeterSettings(1000, 1000, "hq")
-    now = int(time.time() * 1000)
-    path = os.path.join(scratch, "log")
-    spark.createDataFrame([(0, 1, "g:c", f"{now},3", now), (0, 2, "g:c", "x", now)], LOG_SCHEMA).write.parquet(path)
-    running = queries.start_live_metering([counting.log_stream(spark, path, "main", LOG_SCHEMA)], scratch, settings, 1000)
-    rows = []
-    try:
-        for _ in range(60):
-            time.sleep(1)
-            assert all(q.exception() is None for q in running)
-            if os.path.exists(f"{scratch}/counts"):
-                table = spark.read.schema(queries.COUNTS_SCHEMA).parquet(f"{scratch}/counts")
-                rows = [r["count"] for r in table.orderBy("tick_ms").collect()]
-            if len(rows) == 2:
-                break
-    finally:
-        for q in running:
-            q.stop()
-    assert rows == [3, 0]
+from hitmeter.sources.store import JsonLinesWriter, StoreTable, write_state_with
+from hitmeter.sources.tables import COUNTS_SCHEMA, LOG_SCHEMA
+from hitmeter.streaming import counting, live, queries
+
+
+def same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_a_backlog_holds_the_clock(spark, scratch):
+    """Messages that piled up, one file and micro-batch each, newest first, with a stop in between."""
+    settings = MeterSettings(1000, 2000, "hq")
+    path, folder, time = os.path.join(scratch, "log"), os.path.join(scratch, "job"), [0]
+
+    def add(*rows):
+        for offset, key, arrival in rows:
+            row = (0, offset, key, f"{arrival},{offset}" if key else "x", arrival)
+            spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+    def meter():
+        log = counting.log_stream(spark, path, "main", LOG_SCHEMA, 1)
+        return live.LiveMeter([log], folder, settings, 500, lambda: time[0])
+
+    add((6, "a", 16_000), (5, "b", 15_000), (4, "a", 12_500))
+    time[0] = 16_400
+    job = meter()
+    job.round()
+    job.round()
+    # The job is down while more messages arrive; the clock goes far beyond them.
+    add((9, "a", 17_900), (8, None, 17_000), (7, "b", 16_800), (7, "b", 16_800))
+    time[0] = 60_000
+    job = meter()
+    job.run(until_ms=50_000)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts").select("key", "tick_ms", "count")
+    assert same(counts, windows.hit_counts(windows.admitted_messages(spark.read.parquet(path), settings), settings))
+    assert StoreTable(spark, f"{folder}/store").read().isEmpty()
+    assert [r.reason for r in spark.read.schema(queries.QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine").collect()] == ["null_key"]
+
+
+def test_live_job_equals_the_batch_counts(spark, tiny):
+    assert same(live.live_meter_job(spark, tiny, MeterSettings(2000, 4000)), batch.hit_counts(spark, tiny, MeterSettings(2000, 4000)))
+
+
+def test_notices_alternate_and_end_with_release(spark, tiny):
+    found = queries.limit_notices_job(spark, tiny)
+    counts = {(r.key, r.tick_ms): r["count"] for r in batch.hit_counts(spark, tiny).collect()}
+    at = lambda key, tick: counts.get((key, tick), 0)
+    expected = set()
+    for key, tick in {(k, t + d) for k, t in counts for d in (0, 2000)}:
+        now, before = at(key, tick) >= 100, at(key, tick - 2000) >= 100
+        if now != before:
+            expected.add((key, tick, "block" if now else "release", at(key, tick)))
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == sorted(expected) and rows
+    for key in {r[0] for r in rows}:
+        notices = [r[2] for r in rows if r[0] == key]
+        assert notices == ["block", "release"] * (len(notices) // 2)
+
+
+def test_huge_hits_do_not_stop_the_counting(spark, scratch):
+    top = 2**63 - 1
+    values = [("a", top), ("a", top), ("b", -top), ("b", -top), ("c", top), ("c", -top), ("c", -7), ("d", -1), ("d", 2**32)]
+    rows = [(0, i, key, f"5000,{hits}", 5000) for i, (key, hits) in enumerate(values)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{scratch}/request_log.parquet")
+    expected = {"a": top, "b": -top - 1, "c": -7, "d": 2**32 - 1}
+    for counts in (batch.hit_counts(spark, scratch), queries.stream_hit_counts(spark, scratch)):
+        assert {r.key: r["count"] for r in counts.where("tick_ms = 6000").collect()} == expected
+    assert batch.total_hits(spark, scratch).first().hits == 2**32 - 8
 
 
 def test_delivering_again_replaces_a_partition(spark, scratch):
@@ -55,9 +98,8 @@ def test_strict_parsing_ends_the_job(spark):
 def test_writer_job_delivers_every_change(spark, tiny):
     delivered = jobs.write_state_with(spark, tiny)
     changes = batch.state_changes(spark, tiny).select(*delivered.columns)
-    assert delivered.exceptAll(changes).isEmpty() and changes.exceptAll(delivered).isEmpty()
+    assert same(delivered, changes)
 
 
 def test_metering_job_equals_the_batch_counts(spark, tiny):
-    streamed, counts = queries.meter_stream_job(spark, tiny), batch.hit_counts(spark, tiny)
-    assert streamed.exceptAll(counts).isEmpty() and counts.exceptAll(streamed).isEmpty()
+    assert same(queries.meter_stream_job(spark, tiny), batch.hit_counts(spark, tiny))
