@@ -14,8 +14,9 @@ form groups.
 Sets that share a key are compared in steps.  First every set is compared with
 one member of each of its keys, which settles most groups of near copies in
 linear work.  Then only keys whose members are still in different components are
-opened: for a few turns against some drawn members, which joins loose groups,
-and at last against all that are left.  Members meet in tiles of similar size,
+opened: against some drawn members for as long as that joins many loose groups,
+and at last against all that are left, where each pair meets at one of its keys
+only.  Members meet in tiles of similar size,
 where a small bitmap of each set bounds the overlap from above.  Pairs that pass
 are held against bitmaps as wide as the sets need, and only then are the sorted
 shingle arrays intersected.
@@ -25,10 +26,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmeter.llm.components import connected_components
@@ -38,10 +40,10 @@ from hitmeter.llm.tables import saved
 WIDTH = 5
 KEYS = 96
 SPARE = 7.0
-TILE_BITS = 512
+TILE_BITS = 1024
 SPARSE = 8  # the fewer shingles share a bit, the closer the bound on the overlap
 PIVOTS = 4
-PIVOT_TURNS = 2
+FEW = 16  # turns against drawn members end when they link fewer than one in so many
 BAND = 1.34  # sizes within a ratio of 0.75 fall into the same or the next band
 
 
@@ -144,17 +146,27 @@ def _pivots(members: DataFrame, turn: int) -> DataFrame:
     return drawn.select(F.explode("rows").alias("row")).select("row.*")
 
 
-def _tile_pairs(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Pairs of sets from different components that share a key and may link by their sizes and small bitmaps."""
+def _tile_pairs(members: DataFrame, partners: DataFrame, once: Column | None = None) -> DataFrame:
+    """Pairs of sets from different components that share a key and may link by their sizes and small bitmaps.
+
+    ``once`` is a further condition on each pair, which is costly and therefore tested last.
+    """
     x = members.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in members.columns[2:]))
     tiles = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")
     y = partners.select("key", tiles, *(F.col(c).alias(f"y_{c}") for c in members.columns[2:]))
     apart = " + ".join(f"bit_count(x_t{i} ^ y_t{i})" for i in range(TILE_BITS // 64))
-    return (
-        x.join(y, ["key", "band"]).where("x_component <> y_component and 100 * least(x_n, y_n) >= 75 * greatest(x_n, y_n)")
-        .where(f"7 * ({apart}) <= x_n + y_n")  # linked sets differ in at most a seventh of their summed sizes
-        .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
-    )
+    # Linked sets differ in at most a seventh of their summed sizes.
+    may_link = F.expr(f"x_component <> y_component and 100 * least(x_n, y_n) >= 75 * greatest(x_n, y_n) and 7 * ({apart}) <= x_n + y_n")
+    pairs = x.join(y, ["key", "band"]).where(may_link if once is None else F.when(may_link, once).otherwise(False))
+    return pairs.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
+
+
+def _all_tile_pairs(members: DataFrame) -> DataFrame:
+    """All such pairs, each found under the first of its common keys only."""
+    keys = members.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    listed = members.join(keys, "node").select(*members.columns, "keys")
+    first = F.array_min(F.array_intersect("x_keys", "y_keys")) == F.col("key")
+    return _tile_pairs(listed, listed, F.when(F.col("x_node") < F.col("y_node"), first).otherwise(False))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -195,12 +207,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
     groups = _merged(sets.select("node", F.col("node").alias("component")), _verified(tried, sets, texts))
 
-    for turn in range(PIVOT_TURNS + 1):
+    for turn in count():
         members = _unsettled(postings, groups, sets)
         if members.isEmpty():
             break
-        found = _verified(_tile_pairs(members, _pivots(members, turn) if turn < PIVOT_TURNS else members), sets, texts)
+        found = _verified(_tile_pairs(members, _pivots(members, turn)), sets, texts)
         groups = _merged(groups, found)
+        if found.count() * FEW < members.select("node").distinct().count():
+            rest = _unsettled(postings, groups, sets)
+            groups = _merged(groups, _verified(_all_tile_pairs(rest), sets, texts))
+            break
     named = described.where("node is not null").select("node", "doc_id").join(groups, "node", "left").groupBy(
         F.coalesce("component", "node").alias("component")
     ).agg(F.min("doc_id").alias("component_id"))
