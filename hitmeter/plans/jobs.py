@@ -185,7 +185,7 @@ def write_state_with(spark: SparkSession, tables_dir: str, settings: MeterSettin
     changes = state.state_changes(counts, settings)
     target = folder.removeprefix("file:")
     store_sink.write_state_with(changes, lambda: store_sink.JsonLinesWriter(target))
-    return spark.read.schema(_CHANGE_LOG_SCHEMA).json(folder)
+    return spark.read.schema(_CHANGE_LOG_SCHEMA).json(f"{folder}/epoch=0")
 
 
 def merge_counts(existing: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -80,12 +80,26 @@ def test_huge_hits_do_not_stop_the_counting(spark, scratch):
     assert batch.total_hits(spark, scratch).first().hits == 2**32 - 8
 
 
-def test_delivering_again_replaces_a_partition(spark, scratch):
+class FailingWriter(JsonLinesWriter):
+    """Breaks down in one partition after others have written."""
+
+    def process(self, row) -> None:
+        super().process(row)
+        if row.id == 90:
+            raise OSError("the store is gone")
+
+
+def test_an_epoch_is_delivered_once_and_whole(spark, scratch):
     target = f"file://{scratch}/out"
     changes = spark.range(100).select(F.concat(F.lit("k:"), F.col("id").cast("string")).alias("doc_key"), "id")
-    for _ in range(2):
-        write_state_with(changes, lambda: JsonLinesWriter(target))
+    with pytest.raises(Exception, match="the store is gone"):
+        write_state_with(changes, lambda: FailingWriter(target))
+    assert not os.path.exists(f"{scratch}/out/epoch=0")
+    write_state_with(changes, lambda: JsonLinesWriter(target))
+    write_state_with(changes.repartition(3), lambda: JsonLinesWriter(target))
     assert sorted(r.id for r in spark.read.json(target).collect()) == list(range(100))
+    write_state_with(changes, lambda: JsonLinesWriter(target), epoch_id=1)
+    assert spark.read.json(target).groupBy("epoch").count().count() == 2
 
 
 def test_strict_parsing_ends_the_job(spark):
