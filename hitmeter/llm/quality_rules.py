@@ -4,8 +4,9 @@ Every document gets a few text statistics.  A table of bucket counts per
 language, source and statistic, with buckets of equal relative width, serves as
 a quantile sketch: sketches merge by adding counts, in any order, so a rerun
 after a lost executor gives the same thresholds.  A document goes when a
-statistic lies far above what is usual where it comes from.  Thin groups use
-the sketch of their language, or of all documents.
+statistic lies far above what is usual where it comes from: above the 80th
+percentile by three times the distance between the 20th and the 80th.  The smaller a
+group is, the more its thresholds lean on those of its language and of all documents.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ MAX_REPEATED_PERCENT = 50
 
 #: Relative width of a sketch bucket.
 PRECISION = 0.02
-#: Groups of fewer documents use a wider group's sketch.
-MIN_GROUP = 200
-#: A threshold is the median plus this many times its distance from the 10th percentile.
-SPREAD = 4.0
-#: Statistics judged, each with the least distance of its threshold from the median.
+#: A wider group's threshold counts as much as that of so many documents of the group itself.
+LEANING = 200
+#: The percentiles that span what is usual in a group, and how many such spans above them are still accepted.
+LOW, HIGH, SPANS = 0.2, 0.8, 3.0
+#: Statistics judged, each with the least threshold, which a few characters or lines of a
+#: good text can reach; it holds where nearly all texts of a group have a value of 0.
 RULES = {
-    "symbols_per_word": 0.2,
-    "mean_word_chars": 2.5,
+    "symbols_per_word": 0.05,
+    "mean_word_chars": 0.0,
     "dup_line_share": 0.5,
-    "shouts_per_word": 0.3,
+    "shouts_per_word": 0.05,
 }
 
 
@@ -121,33 +123,30 @@ def quantile_sketches(stats: DataFrame) -> DataFrame:
 
 
 def _thresholds(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group of ``keys``, a map from statistic to its highest allowed value."""
+    """Per group of ``keys`` and statistic: the highest value allowed (``most``) and the number of documents (``total``)."""
     merged = sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("count").alias("count"))
     group = Window.partitionBy(*keys, "rule")
     below = F.sum("count").over(group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
     value = F.when(F.col("bucket") > -(1 << 30), F.pow(F.lit(1 + PRECISION), F.col("bucket"))).otherwise(0.0)
     at = lambda q: F.min(F.when(F.col("below") >= q * F.col("total"), F.col("value")))
-    slack = F.create_map(*(F.lit(x) for rule in RULES.items() for x in rule))
+    least = F.create_map(*(F.lit(x) for rule in RULES.items() for x in rule))
     return (
         merged.select(*keys, "rule", value.alias("value"), below.alias("below"), F.sum("count").over(group).alias("total"))
-        .groupBy(*keys, "rule").agg(at(0.5).alias("middle"), at(0.1).alias("low"), F.max("total").alias("total"))
-        .withColumn("most", F.col("middle") + F.greatest(SPREAD * (F.col("middle") - F.col("low")), slack[F.col("rule")]))
-        .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rule", "most"))).alias("most"), F.max("total").alias("total"))
+        .groupBy(*keys, "rule").agg(at(LOW).alias("low"), at(HIGH).alias("high"), F.max("total").alias("total"))
+        .select(*keys, "rule", F.greatest(F.col("high") + SPANS * (F.col("high") - F.col("low")), least[F.col("rule")]).alias("most"), "total")
     )
 
 
 def thresholds(sketches: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and ``most``: for every group the thresholds that apply to it."""
+    """``lang``, ``source`` and ``most``: for every group the thresholds that apply to it, by statistic."""
     own = _thresholds(sketches, ["lang", "source"])
-    by_lang = _thresholds(sketches, ["lang"]).select(F.col("lang").alias("of"), F.struct("most", "total").alias("wide"))
-    overall = _thresholds(sketches, []).select(F.col("most").alias("all"))
-    return (
-        own.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").join(F.broadcast(overall), F.lit(True), "left")
-        .select(
-            "lang", "source",
-            F.when(F.col("total") >= MIN_GROUP, F.col("most"))
-            .when(F.col("wide.total") >= MIN_GROUP, F.col("wide.most")).otherwise(F.col("all")).alias("most"),
-        )
+    by_lang = _thresholds(sketches, ["lang"]).toDF("of", "rule", "wide", "wide_total")
+    overall = _thresholds(sketches, []).select("rule", F.col("most").alias("all"))
+    leaning = lambda most, total, wider: (F.col(most) * F.col(total) + wider * LEANING) / (F.col(total) + LEANING)
+    wide = by_lang.join(overall, "rule").select("of", "rule", leaning("wide", "wide_total", F.col("all")).alias("wide"))
+    same = F.col("lang").eqNullSafe(F.col("of")) & (own["rule"] == wide["rule"])
+    return own.join(wide, same).groupBy("lang", "source").agg(
+        F.map_from_entries(F.collect_list(F.struct(own["rule"], leaning("most", "total", F.col("wide"))))).alias("most")
     )
 
 

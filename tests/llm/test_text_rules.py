@@ -1,8 +1,12 @@
 """Personal data, quality rules and benchmark items against plain Python versions."""
 
+import math
+import random
 import re
 from collections import Counter
 
+import pytest
+
 from hitmeter.llm import decontamination, quality_rules
 from hitmeter.llm.personal_data import find_spans, masked, personal_data, without_personal_data
 
@@ -100,6 +104,32 @@ def test_quality_statistics_equal_plain_python(spark, tiny):
     assert quality_rules.judged(docs.limit(0)).count() == 0
 
 
+def test_thresholds_follow_each_group(spark):
+    """Two large groups and a small one against plain quantiles."""
+    rng = random.Random(6)
+    groups = {("en", "web"): (5.0, 0.3, 3000), ("en", "code"): (7.0, 2.5, 2000), ("de", None): (6.0, 0.0, 40)}
+    rows = [
+        (lang, source, rng.uniform(0, 2 * symbols), rng.gauss(chars, 0.4), 0.0, 0.0)
+        for (lang, source), (chars, symbols, n) in groups.items() for _ in range(n)
+    ]
+    stats = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{r} double" for r in quality_rules.RULES))
+    found = {(r.lang, r.source): r.most for r in quality_rules.thresholds(quality_rules.quantile_sketches(stats)).collect()}
+
+    def plain(column, lang=None, **source):
+        values = sorted(r[column] for r in rows if (lang is None or r[0] == lang) and (not source or r[1] == source["source"]))
+        low, high = (values[math.ceil(q * len(values)) - 1] for q in (0.2, 0.8))
+        least = list(quality_rules.RULES.values())[column - 2]
+        return max(high + 3 * (high - low), least), len(values)
+
+    for lang, source in groups:
+        for column, rule in ((2, "symbols_per_word"), (3, "mean_word_chars"), (4, "dup_line_share")):
+            expected = plain(column)[0]
+            for most, n in (plain(column, lang), plain(column, lang, source=source)):
+                expected = (most * n + expected * 200) / (n + 200)
+            assert found[lang, source][rule] == pytest.approx(expected, rel=0.08)
+    assert found["en", "code"]["symbols_per_word"] > 4 * found["en", "web"]["symbols_per_word"]
+
+
 def test_quality_rules_keep_good_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
