@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmeter.functions.codec import key_group
 from hitmeter.functions.sums import capped_sum
 from hitmeter.settings import MeterSettings
 
@@ -37,3 +40,15 @@ def limited_requests(wire: DataFrame, admitted: DataFrame, settings: MeterSettin
     return requests.join(counts, ["key", "tick_ms"], "left").select(
         "request_id", "key", "tick_ms", count.alias("count"), (count >= limit).alias("refused")
     )
+
+
+def limit_impact(counts: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per group of keys and candidate limit: how many keys it would limit, and at how many ticks in all.
+
+    Counts are folded to one row per key, whatever the number of limits, before groups are formed.
+    """
+    ticks = F.array(*(F.struct(F.lit(n).cast("long").alias("limit_hits"), F.count_if(F.col("count") >= n).alias("ticks")) for n in limits))
+    per_key = counts.groupBy("key").agg(ticks.alias("ticks")).select(key_group("key").alias("key_group"), F.explode("ticks").alias("t"))
+    return per_key.groupBy("key_group", "t.limit_hits").agg(
+        F.count("*").alias("keys"), F.count_if(F.col("t.ticks") > 0).alias("limited_keys"), F.sum("t.ticks").alias("limited_ticks")
+    )

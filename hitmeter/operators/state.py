@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hitmeter.functions.codec import form_encode
 from hitmeter.functions.docs import count_doc, doc_count
+from hitmeter.functions.sums import capped_sum
 from hitmeter.operators.sequences import running_totals
 from hitmeter.settings import MeterSettings
 
@@ -178,6 +179,17 @@ def read_store(docs: DataFrame, snapshot_ms: int) -> DataFrame:
     )
 
 
+def cross_site_counts(docs: DataFrame, at_ms: int) -> DataFrame:
+    """Each key's documents over all sites: their number, summed count and largest count.
+
+    Documents whose text is no count are left out.
+    """
+    counted = read_store(docs, at_ms).where("count is not null")
+    return counted.groupBy("key").agg(
+        F.count("*").alias("sites"), capped_sum(F.col("count")).alias("count"), F.max("count").alias("top_site_count")
+    )
+
+
 def merge_snapshot(docs: DataFrame, changes: DataFrame, at_ms: int) -> DataFrame:
     """Apply a change feed to a store snapshot and keep what is visible at ``at_ms``.
 

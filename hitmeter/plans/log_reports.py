@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmeter.operators import messages as msg
-from hitmeter.operators import reports, sketches, windows
+from hitmeter.operators import limits, reports, sketches, windows
 from hitmeter.plans.counting import DEFAULTS, admitted, hit_counts
 from hitmeter.settings import MeterSettings
 from hitmeter.sources.tables import read_table
@@ -122,6 +124,13 @@ def producer_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.producer_retries(msg.dedupe_log(_log(spark, tables_dir)))
 
 
+def limit_impact(
+    spark: SparkSession, tables_dir: str, settings: MeterSettings = DEFAULTS, candidates: Sequence[int] = (10, 30, 100, 300, 1000, 3000)
+) -> DataFrame:
+    """What each of several rate limits would do to the keys of every request group."""
+    return limits.limit_impact(hit_counts(spark, tables_dir, settings), candidates)
+
+
 def strict_parse_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where strict parsing would stop in each log partition, and what it leaves unread."""
     return reports.strict_parse_stops(_log(spark, tables_dir))

@@ -15,6 +15,7 @@ REPORT_MS = 1_709_557_200_000
 OUTAGE_MS = 1_709_556_000_000
 AFTER_OUTAGE_MS = 1_709_556_005_000
 DIFF_AFTER_MS = 1_709_556_060_000
+SOON_MS = 1_709_553_604_000
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,12 @@ def store_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.store_accuracy(_changes(spark, tables_dir), read_table(spark, tables_dir, "store_writes"))
 
 
+def cross_site_counts(spark: SparkSession, tables_dir: str, at_ms: int = SOON_MS) -> DataFrame:
+    """Each key's count over all sites, as readers of the store see it at ``at_ms``."""
+    store = state.merge_snapshot(read_table(spark, tables_dir, "store_docs"), _changes(spark, tables_dir), at_ms)
+    return state.cross_site_counts(store, at_ms)
+
+
 def redundant_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays and deletes of absent documents."""
     return state.redundant_writes(_changes(spark, tables_dir))
