@@ -1,4 +1,6 @@
-from hitmeter.llm.licenses import TEMPLATES, license_scan
+import numpy as np
+
+from hitmeter.llm.licenses import BAND, TEMPLATES, align, license_scan
 
 
 def found(spark, texts):
@@ -20,7 +22,44 @@ def test_whole_and_edited_templates_are_found_with_their_spans(spark):
 
 def test_notices_in_real_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
-    for name, text in TEMPLATES.items():
-        expected = {r.doc_id for r in docs.where(docs.text.contains(text)).collect()}
-        rows = license_scan(docs).selectExpr("doc_id", "inline(licenses)").where(f"license = '{name}' and coverage = 1")
-        assert expected <= {r.doc_id for r in rows.collect()}
+    found = {(r.doc_id, r.license) for r in license_scan(docs).selectExpr("doc_id", "inline(licenses)").where("coverage = 1").collect()}
+    expected = {(r.doc_id, name) for r in docs.where("text is not null").collect() for name, text in TEMPLATES.items() if text in r.text}
+    assert expected and expected <= found
+
+
+def test_versions_and_variants_get_their_own_names(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 (notice)",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0 (notice)",
+        header.format("program", "General", "2"): "GPL-2.0-or-later",
+        header.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        header.format("program", "Affero General", "3"): "AGPL-3.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0 (title)",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0 (notice)",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 (notice)",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        TEMPLATES["BSD-2-Clause"]: "BSD-2-Clause",
+        TEMPLATES["BSD-3-Clause"].replace("the copyright holder", "Example Works"): "BSD-3-Clause",
+        "Licensed under the Apache License, Version 1.1": None,
+    }
+    result = found(spark, list(texts))
+    assert [[r[0] for r in result[i]] for i in range(len(texts))] == [[name] if name else [] for name in texts.values()]
+
+
+def test_alignment_is_as_good_as_the_longest_common_subsequence():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        template, words = draw.integers(0, 6, 12), draw.integers(0, 6, 14)
+        best = np.zeros((13, 15), int)
+        for i, j in np.ndindex(12, 14):
+            near = abs(j - i) <= BAND
+            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + 1 if near and template[i] == words[j] else 0)
+        assert align(template, words, 0)[0] == best[-1, -1]
+
+
+def test_no_documents_have_no_licenses(spark):
+    assert license_scan(spark.createDataFrame([], "doc_id long, text string, licenses int")).count() == 0
