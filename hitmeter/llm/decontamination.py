@@ -3,10 +3,11 @@
 Texts are turned into templates: numbers, names and units become typed slots.
 Every window of eight words gets a hash of its template and of the pattern in
 which slot values repeat inside it, so "2 apples and 2 pears" matches "7 apples
-and 7 pears" but not "7 apples and 9 pears".  Windows of more than four slots say
-too little without their values and must match word for word, as must items of
-fewer than eight words as a whole.  A document is contaminated by an item if it
-holds at least half of the item's windows, or half of those with up to four slots.
+and 7 pears" but not "7 apples and 9 pears".  Every window also has a hash of its
+exact words in lower case.  It finds copies whose names have lost their capitals,
+windows of more than four slots, which say too little without their values, and
+items of fewer than eight words as a whole.  A document is contaminated by an item if
+it holds at least half of the item's windows, or half of those with up to four slots.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from hitmeter.llm.tables import saved
 WINDOW = 8
 MAX_SLOTS = 4
 COVERAGE = 0.5
+#: Items of fewer words are phrases of ordinary text and count only where they stand alone.
+SHORTEST = 4
 #: A window table of at most this many rows (16 bytes each) is broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -40,9 +43,9 @@ def template_words(text: Column) -> Column:
     A name is a capitalised word inside a sentence, a unit one of ``UNITS``
     after a number.
     """
-    slot = r"[\x20\x09-\x0D(](?:(?=[$+-]?[0-9])|(?=[A-ZÀ-Þ][a-zß-ÿ])(?<=[a-zß-ÿ,] ))"
+    slot = r"[\x20\x09-\x0D(](?:(?=[$+-]?[0-9])|(?=[A-ZÀ-Þ][a-zß-ÿ])(?<=[a-zß-ÿ,][\x20\x09-\x0D]{1,9}))"
     marked = F.regexp_replace(F.concat(F.lit(" "), text), slot, f"$0{VALUE}")
-    marked = F.regexp_replace(marked, rf"{VALUE}[$+-]?[0-9][^ ]* (?=(?:{UNITS})\b)", f"$0{UNIT}")
+    marked = F.regexp_replace(marked, rf"{VALUE}[$+-]?[0-9][^\x20\x09-\x0D]*[\x20\x09-\x0D]+(?=(?:{UNITS})\b)", f"$0{UNIT}")
     others = BLANKS[1:]
     return F.array_remove(F.split(F.translate(F.lower(marked), others + PUNCTUATION, " " * len(others)), " "), "")
 
@@ -53,74 +56,88 @@ def template_hash(word: Column) -> Column:
     return F.when(word < FIRST_PLAIN, F.xxhash64(kind, F.lit(0))).otherwise(F.xxhash64(word))
 
 
-def _windows(texts: DataFrame, key: str, short: Iterable[int], whole: bool = False) -> DataFrame:
-    """One row per text and window; a null window for texts that have none.
+def exact_windows(length: int) -> Column:
+    """Hashes of every run of ``length`` entries of ``words``."""
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(0)))
+    return F.transform(starts, lambda _, i: F.xxhash64(*(F.get("words", i + j) for j in range(length))))
 
-    ``short`` lists further window lengths to match word for word, with
-    ``whole`` only in texts of just that length.  Hashes of exact words are odd,
-    those of templates even.
 
-    An inner explode would add a filter on the windows, and pushing it down
-    would work out all words anew for every window.
-    """
+def slots_in(i: Column) -> Column:
+    """The slot values of the window that starts at ``i``."""
+    return F.array_compact(F.array(*(F.get("values", i + j) for j in range(WINDOW))))
+
+
+def _hashed(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, hashes of the ``words`` as such, and by position ``template`` and slot ``values``, null for texts without slots."""
     words = texts.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, template_words(F.col("text")).alias("words"))
-    hashed = words.select(
+    slotted = F.exists("words", lambda w: w < FIRST_PLAIN)
+    return words.select(
         key,
-        "words",
-        F.transform("words", template_hash).alias("template"),
-        F.when(
-            F.exists("words", lambda w: w < FIRST_PLAIN),
-            F.transform("words", lambda w: F.when(w < FIRST_PLAIN, F.xxhash64(w))),
-        ).alias("values"),
+        F.transform("words", lambda w: F.xxhash64(F.translate(w, VALUE + UNIT, ""))).alias("words"),
+        F.when(slotted, F.transform("words", template_hash)).alias("template"),
+        F.when(slotted, F.transform("words", lambda w: F.when(w < FIRST_PLAIN, F.xxhash64(w)))).alias("values"),
     )
 
-    def plain(_: Column, i: Column) -> Column:
-        return F.xxhash64(*(F.get("template", i + j) for j in range(WINDOW))).bitwiseAND(F.lit(-2).cast("long"))
-
-    def exact(i: Column, length: int) -> Column:
-        own = (F.translate(F.get("words", i + j), VALUE + UNIT, "") for j in range(length))
-        return F.xxhash64(*own).bitwiseOR(F.lit(1).cast("long"))
 
-    def exact_windows(length: int) -> Column:
-        count = F.size("words") - length + 1
-        count = F.when(count == 1, 1).otherwise(0) if whole else F.greatest(count, F.lit(0))
-        return F.transform(F.slice("words", F.lit(1), count), lambda _, i: exact(i, length))
+def template_windows() -> Column:
+    """A hash for every window with one to ``MAX_SLOTS`` slots, null for the others."""
 
-    def slotted(_: Column, i: Column) -> Column:
-        values = F.array_compact(F.array(*(F.get("values", i + j) for j in range(WINDOW))))
+    def alike(_: Column, i: Column) -> Column:
+        values = slots_in(i)
         pattern = F.transform(values, lambda v: F.array_position(values, v))
-        alike = F.xxhash64(plain(_, i), pattern).bitwiseAND(F.lit(-2).cast("long"))
-        return F.when(F.size(values) == 0, plain(_, i)).when(F.size(values) <= MAX_SLOTS, alike).otherwise(exact(i, WINDOW))
+        return F.when(F.size(values).between(1, MAX_SLOTS), F.xxhash64(*(F.get("template", i + j) for j in range(WINDOW)), pattern))
+
+    return F.transform(F.slice("template", F.lit(1), F.greatest(F.size("template") - WINDOW + 1, F.lit(0))), alike)
 
-    every = F.when(F.col("values").isNull(), F.transform("template", plain)).otherwise(F.transform("template", slotted))
-    full = F.slice(every, F.lit(1), F.greatest(F.size("template") - WINDOW + 1, F.lit(0)))
-    return hashed.select(key, F.concat(full, *map(exact_windows, short)).alias("windows")).select(key, F.explode_outer("windows").alias("window"))
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``place``, ``few`` (not too many slots for a template) and each ``window`` hash that finds the place."""
+    items = _hashed(benchmark, "item_id").where(F.size("words") > 0)
+    n = F.size("words")
+    exact = F.coalesce(*(F.when(n == k, exact_windows(k)) for k in range(1, WINDOW)), exact_windows(WINDOW))
+    few = F.transform(exact, lambda _, i: F.coalesce(F.size(slots_in(i)) <= MAX_SLOTS, F.lit(True)))
+    places = items.select("item_id", exact.alias("exact"), template_windows().alias("alike"), F.when(F.col("values").isNotNull(), few).alias("few"))
+    places = places.select("item_id", "alike", "few", F.posexplode("exact").alias("place", "exact"))
+    found_by = F.array_compact(F.array("exact", F.get("alike", F.col("place"))))
+    return places.select("item_id", "place", F.coalesce(F.get("few", F.col("place")), F.lit(True)).alias("few"), F.explode(found_by).alias("window"))
+
+
+def _document_windows(docs: DataFrame, short: Iterable[int]) -> DataFrame:
+    """``doc_id`` and ``window``, with further windows of the lengths ``short``; null for texts without any.
+
+    An inner explode would add a filter on the windows, and pushing it down
+    would work out all words anew for every window.
+    """
+    alone = lambda k: F.when(F.size("words") == k, exact_windows(k)).otherwise(F.array().cast("array<bigint>"))
+    further = [alone(k) if k < SHORTEST else exact_windows(k) for k in short]
+    alike = F.coalesce(F.array_compact(template_windows()), F.array().cast("array<bigint>"))
+    windows = F.concat(exact_windows(WINDOW), alike, *further)
+    return _hashed(docs, "doc_id").select("doc_id", windows.alias("windows")).select("doc_id", F.explode_outer("windows").alias("window"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    Returns ``doc_id``, ``item_id``, ``matched`` (windows found) and
-    ``coverage`` (their share of the item's windows, or that among windows of up
+    Returns ``doc_id``, ``item_id``, ``matched`` (places of the item found) and
+    ``coverage`` (their share of the item's places, or that among places of up
     to four slots if larger, at least 0.5).  ``docs`` needs ``doc_id`` and
     ``text``, ``benchmark`` ``item_id`` and ``text``; other columns are ignored.
-    Null and blank texts and rows without an id match nothing.  An item of a
-    single common word is found wherever that word stands.  Rows that repeat an
-    id count as one document or item.
+    Null and blank texts and rows without an id match nothing.  Items of fewer
+    than four words are found only in documents that hold nothing else.  Rows
+    that repeat an id count as one document or item.
     """
-    items = _windows(benchmark, "item_id", range(1, WINDOW), whole=True).where("window is not null").distinct()
-    items = saved(items, "item-windows")
-    n_words = benchmark.where("item_id is not null").select(F.size(template_words(F.col("text"))).alias("n")).distinct()
+    items = saved(_item_windows(benchmark).distinct(), "item-windows")
+    n_words = _hashed(benchmark, "item_id").select(F.size("words").alias("n")).distinct()
     short = sorted(r["n"] for r in n_words.where(F.col("n").between(1, WINDOW - 1)).collect())
-    alike = F.count_if(F.col("window") % 2 == 0)
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("size"), alike.alias("size_alike"))
-    few = items.count() <= BROADCAST_ROWS
-    found = _windows(docs, "doc_id", short)
+    places = items.select("item_id", "place", "few").distinct()
+    sizes = places.groupBy("item_id").agg(F.count("*").alias("size"), F.count_if("few").alias("size_few"))
+    small = items.count() <= BROADCAST_ROWS
     return (
-        found.join(F.broadcast(items) if few else items, "window").distinct()
-        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"), alike.alias("matched_alike"))
-        .join(F.broadcast(sizes) if few else sizes, "item_id")
-        .withColumn("coverage", F.greatest(F.col("matched") / F.col("size"), F.try_divide("matched_alike", "size_alike")))
+        _document_windows(docs, short).join(F.broadcast(items) if small else items, "window")
+        .select("doc_id", "item_id", "place", "few").distinct()
+        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"), F.count_if("few").alias("matched_few"))
+        .join(F.broadcast(sizes) if small else sizes, "item_id")
+        .withColumn("coverage", F.greatest(F.col("matched") / F.col("size"), F.try_divide("matched_few", "size_few")))
         .where(F.col("coverage") >= COVERAGE)
         .select("doc_id", "item_id", "matched", "coverage")
     )

@@ -165,6 +165,20 @@ def test_short_and_number_heavy_items_are_found_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (5, 5)]
 
 
+def test_copies_with_other_line_breaks_and_capitals_are_found(spark):
+    item = "one day Anna, Robert, Maria, Peter and Laura met Oscar, Emma and Felix, so how many friends of Anna were there"
+    docs = [(1, f"So: {item}."), (2, item.replace(" ", "\n")), (3, item.replace(", ", ",\r\n  ")), (4, item.lower()), (5, item.upper())]
+    docs = spark.createDataFrame([*docs, (6, item.replace("met", "then saw").replace("friends of", "of the"))], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {1, 2, 3, 4, 5} <= {r.doc_id for r in found}
+
+
+def test_items_of_a_few_words_count_only_where_they_stand_alone(spark):
+    docs = spark.createDataFrame([(1, "Yes, it rains."), (2, "yes"), (3, "Say yes or no"), (4, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Yes or no?"), (3, "")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()] == [(2, 1)]
+
+
 def test_all_planted_items_are_found_and_nothing_else(spark, small):
     docs, benchmark = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "benchmark"))
     plain = lambda text: " ".join(text.split()).lower()
