@@ -8,6 +8,7 @@ start inside its range and reads the last one to its end.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -28,19 +29,24 @@ LEAST_REVISIT = 1000
 SPLIT = 64 << 20
 _READ = 1 << 20
 
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORD = (
+    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, "
+    "record_id string, refers_to_record string"
+)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path within it."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else re.sub(r"^file:/*", "file:///", path))
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One record as a gzip member; a revisit carries its digest and no payload."""
     body = b"" if refers_to is not None else payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
@@ -53,23 +59,45 @@ def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, re
     return packer.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n") + packer.flush()
 
 
+def _page(record_id: str | None) -> int | None:
+    found = re.fullmatch(r"<urn:page:(-?\d{1,19})>", record_id or "")
+    return int(found[1]) if found else None
+
+
+def _hex_digest(label: str | None) -> str | None:
+    """The SHA-1 in a digest field, which may be in hexadecimal or base 32; None for others."""
+    kind, _, value = (label or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    if re.fullmatch("[A-Za-z2-7]{32}", value):
+        return base64.b32decode(value.upper()).hex()
+    return value.lower()
+
+
 def decode_record(data: bytes) -> tuple | None:
-    """The columns of ``RECORD``, or None where ``data`` is no complete WARC record."""
+    """The columns of ``RECORD``, or None where ``data`` is no complete WARC record.
+
+    The payload of an HTTP response is what follows its headers.
+    """
     head, end, rest = data.partition(b"\r\n\r\n")
     if not end or not head.startswith(b"WARC/1."):
         return None
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    length = int(fields["Content-Length"])
-    if len(rest) != length + 4:
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    length = fields.get("content-length", "")
+    if not re.fullmatch("[0-9]+", length) or len(rest) != int(length) + 4 or "warc-type" not in fields:
         return None
-    page = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
-    body = rest[:length]
-    revisit = fields["WARC-Type"] == "revisit"
+    kind, record, refers = fields["warc-type"].lower(), fields.get("warc-record-id"), fields.get("warc-refers-to")
+    body = rest[:-4]
+    if kind == "response" and fields.get("content-type", "").lower().startswith("application/http"):
+        body = body.partition(b"\r\n\r\n")[2]
+    revisit = kind == "revisit"
+    full_length = fields.get("x-payload-length", "")
     return (
-        page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], page("WARC-Refers-To"),
-        int(fields["X-Payload-Length"]) if revisit else length,
-        fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else hashlib.sha1(body).hexdigest(),
-        None if revisit else body,
+        _page(record), fields.get("warc-target-uri"), kind, _page(refers),
+        (int(full_length) if full_length.isdecimal() else None) if revisit else len(body),
+        _hex_digest(fields.get("warc-payload-digest")) if revisit else hashlib.sha1(body).hexdigest(),
+        None if revisit else body, record, refers,
     )
 
 
@@ -124,14 +152,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     empty payload.  Of equal payloads of at least 1000 bytes, the one with the
     largest ``page_id`` is stored as a response and the others revisit it; of
     rows that repeat that ``page_id``, each is a response.  Rows without a
-    ``page_id`` cannot be named and are left out.  Every attempt of a task
+    ``page_id`` get a random record id.  Every attempt of a task
     writes a file of its own, and only those of successful attempts are listed.
     """
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.where("page_id is not null").select("page_id", "url", html.alias("payload")).withColumn("digest", F.sha1("payload"))
+    pages = pages.select("page_id", "url", html.alias("payload")).withColumn("digest", F.sha1("payload"))
+    # Small payloads have keys of their own, so that the many equal ones do not meet in one task.
     large = F.length("payload") >= LEAST_REVISIT
-    last = pages.where(large).groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = pages.join(last, "digest", "left").withColumn("refers_to", F.when(large & (F.col("last") != F.col("page_id")), F.col("last")))
+    pages = pages.withColumn("key", F.when(large, F.col("digest")).otherwise(F.col("page_id").cast("string")))
+    last = pages.where(large).groupBy("key").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large & ~F.col("last").eqNullSafe(F.col("page_id"))
+    pages = pages.join(last, "key", "left").withColumn("refers_to", F.when(revisits, F.col("last")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = _open(folder)
@@ -143,12 +174,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with system.open_output_stream(f"{root}/{name}", compression=None) as out:
             while first is not None:
                 for p in first.itertuples(index=False):
-                    refers = None if pd.isna(p.refers_to) else int(p.refers_to)
-                    size += out.write(encode_record(p.page_id, p.url, p.payload, p.digest, refers))
+                    page, refers = (None if pd.isna(x) else int(x) for x in (p.page_id, p.refers_to))
+                    size += out.write(encode_record(page, p.url, p.payload, p.digest, refers))
                 first = next(batches, None)
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "bytes": [size]})
 
-    columns = pages.select("page_id", "url", "payload", "digest", F.col("refers_to").cast("string").alias("refers_to"))
+    as_text = (F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to"))  # pandas would make floats of numbers with gaps
+    columns = pages.select(*as_text, "url", "payload", "digest")
     return saved(columns.mapInPandas(write, "path string, bytes long"), "archives")
 
 
@@ -156,12 +188,21 @@ def read_archives(archives: DataFrame, split: int = SPLIT) -> DataFrame:
     """All records of ``archives`` (``path``, ``bytes``), one task per ``split`` bytes.
 
     ``payload`` is null for revisits, whose length and digest are those of the
-    payload that they refer to.  Damaged records are passed over.
+    payload that they refer to, as far as the archive states them.  Archives from
+    elsewhere may hold records of other types; ``page_id`` and ``refers_to`` are
+    null unless this module wrote the record, and ``record_id`` and
+    ``refers_to_record`` name records in any archive.  Damaged records are passed over.
     """
     ranges = archives.select("path", F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split))).alias("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in RECORD.split(", ")]
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            columns = dict(zip(names, zip(*rows)))
+            whole = {c: pd.array(columns[c], "Int64") for c in ("page_id", "refers_to", "payload_bytes")}
+            return pd.DataFrame(columns | whole)
+
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"]):
                 system, name = _open(path)
@@ -169,12 +210,12 @@ def read_archives(archives: DataFrame, split: int = SPLIT) -> DataFrame:
                     rows, size = [], 0
                     for record in records_between(file, start, start + split):
                         rows.append(record)
-                        size += record[4]
+                        size += len(record[6] or b"")
                         if size > _READ * 8:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield table(rows)
                             rows, size = [], 0
                     if rows:
-                        yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                        yield table(rows)
 
     # A number keeps these few short rows, each of which stands for much reading, from being merged into one task.
     return ranges.repartition(max(1, ranges.count())).mapInPandas(read, RECORD)
