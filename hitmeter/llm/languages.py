@@ -23,18 +23,32 @@ from pyspark.sql import functions as F
 from hitmeter.llm.tables import saved
 
 BINS = 1 << 14
-#: Documents that the text model is fitted on, chosen by a hash of their text.
-SAMPLE = 4000
+#: About how many documents of each language the text model is fitted on; all of a language that has fewer.
+SAMPLE = 1000
 #: Neighbouring trigrams repeat each other's evidence; so much of it counts.
 TEXT_WEIGHT = 0.1
 #: Pages' worth of the wider group that smooth a narrower one.
 SMOOTHING = 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.I)
+# Each part stops at the next tag or takes all that follows, so unclosed tags do not make the search start over.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<nav\b(?:(?!<nav\b).)*?</nav\s*>|<[^<>]*>", re.S | re.I
+)
+_DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.I)
 _HOST = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)")
 
 
+#: Names below a country's suffix under which organisations register, as in ``example.co.uk``.
+REGISTRIES = {"ac", "co", "com", "edu", "go", "gov", "ltd", "mil", "ne", "net", "or", "org"}
+
+
+def domain(host: str) -> str:
+    """The part of a host name that its owner registered."""
+    names = host.split(".")
+    shared = len(names) > 2 and len(names[-1]) == 2 and names[-2] in REGISTRIES
+    return ".".join(names[-3 if shared else -2 :])
+
+
 class TextModel(NamedTuple):
     languages: tuple[str, ...]
     logs: np.ndarray  # log probability of each trigram bin, a row per language
@@ -56,24 +70,33 @@ def trigrams(text: str) -> np.ndarray:
     return np.bincount((mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)).astype(np.int64), minlength=BINS)
 
 
-def fit_text_model(labelled: DataFrame) -> TextModel:
-    """Learn from at most ``SAMPLE`` rows of ``labelled`` (``text``, ``lang``) with neither null."""
+def fit_text_model(labelled: DataFrame, sample: int = SAMPLE) -> TextModel:
+    """Learn from about ``sample`` rows of each language in ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    Rows are chosen by a hash, and all of a language with fewer rows are taken.
+    Null texts and languages teach nothing; without any others the model knows
+    no language.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 totals[lang] = totals.get(lang, 0) + trigrams(text)
-        yield pd.DataFrame({"lang": list(totals), "counts": [t.astype(np.int64) for t in totals.values()]})
-
-    sample = labelled.where("lang is not null and text is not null").select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(SAMPLE)
-    totals: dict[str, np.ndarray] = {}
-    for row in sample.mapInPandas(count, "lang string, counts array<long>").collect():
-        totals[row["lang"]] = totals.get(row["lang"], 0) + np.array(row["counts"])
-    if not totals:
-        raise ValueError("no labelled text to learn languages from")
-    languages = tuple(sorted(totals))
-    counts = np.array([totals[x] for x in languages]) + 0.5
+        for lang, total in totals.items():
+            seen = np.flatnonzero(total)
+            yield pd.DataFrame({"lang": lang, "bin": seen, "n": total[seen].astype(np.int64)})
+
+    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    if not sizes:
+        return TextModel((), np.empty((0, BINS)))
+    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n)))), F.col("lang"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    chosen = labelled.where("lang is not null and text is not null").where(place < share).select("lang", "text")
+    bins = chosen.mapInPandas(count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
+    languages = tuple(sorted(bins["lang"].unique()))
+    counts = np.full((len(languages), BINS), 0.5)
+    counts[np.searchsorted(np.array(languages, object), bins["lang"]), bins["bin"]] += bins["n"]
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
@@ -91,8 +114,7 @@ def page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
                 html = html or ""
                 host = m[1].lower().strip(".") if (m := _HOST.match(url or "")) else ""
                 declared = m[1].lower() if (m := _DECLARED.search(html)) else ""
-                names = host.split(".")
-                rows.append((page, host, ".".join(names[-2:]), names[-1], declared, model.score(visible_text(html))))
+                rows.append((page, host, domain(host), host.split(".")[-1], declared, model.score(visible_text(html))))
             yield pd.DataFrame(rows, columns=["page_id", "host", "domain", "suffix", "declared", "text"]).astype({"page_id": "Int64"})
 
     schema = "page_id long, host string, domain string, suffix string, declared string, text array<double>"
@@ -111,11 +133,16 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; each may be null.  A page
     without text or address is judged by what remains, in the end by how common
-    each language is.  Equal probabilities go to the first language by name.
+    each language is.  Equal probabilities go to the first language by name.  With
+    a model that knows no language, both are null.
     """
     n = range(len(model.languages))
     own = [F.col(f"p{i}") for i in n]
     evidence = page_evidence(pages, model)
+    if not own:
+        return evidence.select(
+            "page_id", "host", "declared", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")
+        )
     shares = _shares([F.get("text", F.lit(i)) for i in n])
     known = saved(evidence.select("*", *(s.alias(f"p{i}") for i, s in enumerate(shares))), "page-evidence")
 

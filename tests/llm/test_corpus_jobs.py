@@ -1,8 +1,12 @@
 """Archives, mixing, the learnt models and the whole pipeline."""
 
+import base64
+import gzip
 import hashlib
 import io
+import pathlib
 import random
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -36,6 +40,35 @@ def test_damaged_records_and_false_magic_are_passed_over():
     assert [r[0] for r in warc.records_between(io.BytesIO(data), 0, len(data))] == [1, 3]
 
 
+def test_archives_from_elsewhere_are_read(spark, scratch):
+    # Made-up records in the form that web crawlers write.
+    def record(kind, name, body, *more):
+        head = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *more, f"Content-Length: {len(body)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    http, sha1 = "Content-Type: application/http; msgtype=response", hashlib.sha1(b"<p>hi</p>")
+    data = record("warcinfo", "a", b"software: x") + record("response", "b", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n<p>hi</p>", http)
+    data += record("revisit", "c", b"", "WARC-Refers-To: <urn:uuid:b>", f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1.digest()).decode()}")
+    path = pathlib.Path(scratch, "crawl.warc.gz")
+    path.write_bytes(data)
+    rows = warc.read_archives(spark.createDataFrame([(str(path), len(data))], "path string, bytes long"), split=100).collect()
+    found = {r.record_id: r for r in rows}
+    assert sorted(found) == [f"<urn:uuid:{x}>" for x in "abc"] and all(r.page_id is None for r in rows)
+    page, again = found["<urn:uuid:b>"], found["<urn:uuid:c>"]
+    assert bytes(page.payload) == b"<p>hi</p>" and page.payload_digest == again.payload_digest == sha1.hexdigest()
+    assert (again.refers_to_record, again.payload_bytes, again.payload) == ("<urn:uuid:b>", None, None)
+
+
+def test_pages_without_an_id_are_archived_too(spark, scratch):
+    large = 2**60 + 1
+    pages = [(None, None, "x" * 2000), (large, "u", "x" * 2000), (None, "u", "y" * 2000), (None, "u", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(df, f"{scratch}/no-ids")).collect()
+    assert sorted((str(r.page_id), r.payload_bytes, str(r.refers_to)) for r in rows) == sorted(
+        [("None", 2000, str(large)), (str(large), 2000, "None"), ("None", 2000, "None"), ("None", 0, "None")]
+    )
+
+
 def test_schedule_stays_within_one_block_of_the_targets():
     for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 1.7}, {str(i): 1 + i % 7 for i in range(40)}, dict.fromkeys("abcdefghijklmnopqrst", 1)):
         total = sum(weights.values())
@@ -97,6 +130,33 @@ def test_page_languages_weigh_all_evidence(spark, small):
     assert sum(r.language == r.declared for p, r in found.items() if p >= 0) > 0.98 * pages.count()
 
 
+def test_every_language_is_learnt_however_rare(spark):
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(3000)] + [(-1, "der Hund und die Katze", "de"), (-2, None, "fr"), (-3, "x", None)]
+    model = languages.fit_text_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    assert model.languages == ("de", "en")
+    pages = spark.createDataFrame([(1, None, "<p>die Katze und der Hund</p>" * 9), (2, None, "the dog and the cat " * 9)], "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in languages.page_languages(pages, model).collect()} == {1: "de", 2: "en"}
+    assert languages.page_languages(pages.limit(0), model).count() == 0
+
+
+def test_without_labelled_text_no_page_has_a_language(spark):
+    model = languages.fit_text_model(spark.createDataFrame([], "doc_id long, text string, lang string"))
+    pages = spark.createDataFrame([(1, "http://a.b", "text")], "page_id long, url string, html string")
+    assert [(r.page_id, r.language) for r in languages.page_languages(pages, model).collect()] == [(1, None)]
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for tag in ("<", "<!--", "<script>", "<nav>", "<html "):
+        languages.visible_text(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 5
+
+
+def test_domains_end_at_what_their_owner_registered():
+    hosts = {"www.example.co.uk": "example.co.uk", "a.example.com": "example.com", "example.de": "example.de", "": ""}
+    assert {h: languages.domain(h) for h in hosts} == hosts
+
+
 def test_pipeline_stages_take_effect(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     out = corpus_pipeline.run(spark, tiny)
