@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitmeter.operators import windows
+from hitmeter.operators.messages import dedupe_log
 from hitmeter.settings import InvalidSettings, MeterSettings
 from tests.model import model_hit_counts
 
@@ -104,3 +105,28 @@ def test_random_logs_match_model(spark, slide, window):
 def test_invalid_settings_rejected(slide, window):
     with pytest.raises(InvalidSettings):
         MeterSettings(slide_ms=slide, window_ms=window)
+
+
+def test_counts_are_made_after_the_last_shuffle(spark, capsys):
+    log = spark.createDataFrame([(1, 1, "k", "1000,1", 1000)], "log_partition int, log_offset bigint, msg_key string, msg_value string, arrival_ms bigint")
+    adm = windows.admitted_messages(log, DEFAULTS)
+    for count in (windows.hit_counts, windows.window_sums, windows.active_keys):
+        count(adm, DEFAULTS).explain()
+        plan = capsys.readouterr().out
+        assert 0 < plan.index("Generate explode(") < plan.index("Exchange hashpartitioning")
+
+
+def test_reading_tasks_do_not_collect_messages(spark, capsys):
+    log = spark.createDataFrame([(1, 1, "k", "1000,1", 1000)], "log_partition int, log_offset bigint, msg_key string, msg_value string, arrival_ms bigint")
+    for messages in (dedupe_log(log), windows.admitted_messages(log, DEFAULTS)):
+        messages.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1
+        assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_totals_beyond_bigint_recover_when_hits_leave_the_window(spark):
+    big = 2**63 - 1
+    rows = [("k", 1000, big, 1000), ("k", 3000, big, 3000), ("k", 5000, -5, 5000)]
+    got = {r.tick_ms: r["count"] for r in windows.hit_counts(admitted(edges_df(spark, rows)), DEFAULTS).collect()}
+    assert [got[t] for t in range(2000, 18000, 2000)] == [big, big, big, big, big, big - 5, -5, 0]
