@@ -98,6 +98,7 @@ def test_an_epoch_is_delivered_once_and_whole(spark, scratch):
     write_state_with(changes, lambda: JsonLinesWriter(target))
     write_state_with(changes.repartition(3), lambda: JsonLinesWriter(target))
     assert sorted(r.id for r in spark.read.json(target).collect()) == list(range(100))
+    assert {f.rsplit(".", 1)[1] for f in os.listdir(f"{scratch}/out/epoch=0") if f.startswith("part-")} == {"gz"}
     write_state_with(changes, lambda: JsonLinesWriter(target), epoch_id=1)
     assert spark.read.json(target).groupBy("epoch").count().count() == 2
 
