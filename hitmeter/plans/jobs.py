@@ -111,7 +111,7 @@ def site_changes(log: DataFrame, sites: DataFrame) -> DataFrame:
     usable = sites.where(F.col("enabled") & F.col("site").isNotNull() & settings_reason().isNull())
     usable = usable.select("site", "slide_ms", "window_ms")
     pairs = usable.select("slide_ms", "window_ms").distinct()
-    parsed = msg.distinct_messages(msg.parse_valid(log)).drop("log_partition", "log_offset")
+    parsed = msg.distinct_messages(msg.parse_valid(log), logs=[log]).drop("log_partition", "log_offset")
     slide, window = F.col("slide_ms"), F.col("window_ms")
     batched = parsed.crossJoin(F.broadcast(pairs)).withColumn("batch_ms", F.col("arrival_ms") - F.pmod("arrival_ms", slide) + slide)
     admitted = batched.where(F.col("event_ms") > F.col("batch_ms") - window)

@@ -125,6 +125,15 @@ def test_reading_tasks_do_not_collect_messages(spark, capsys):
         assert plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_tasks_get_no_more_messages_in_a_larger_log(spark, monkeypatch):
+    monkeypatch.setattr("hitmeter.operators.messages.MESSAGES_PER_TASK", 100)
+    rows = [(1, i, f"k{i}", "1000,1", 1000) for i in range(10_000)]
+    log = spark.createDataFrame(rows, "log_partition int, log_offset bigint, msg_key string, msg_value string, arrival_ms bigint")
+    for messages in (dedupe_log(log), windows.admitted_messages(log, DEFAULTS)):
+        per_task = messages.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).max()
+        assert per_task < 200
+
+
 def test_totals_beyond_bigint_recover_when_hits_leave_the_window(spark):
     big = 2**63 - 1
     rows = [("k", 1000, big, 1000), ("k", 3000, big, 3000), ("k", 5000, -5, 5000)]
