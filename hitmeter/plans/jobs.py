@@ -89,7 +89,7 @@ def replay_log(log: DataFrame, folder: str, settings: MeterSettings) -> DataFram
     the last tick.  Returns the change log read back.
     """
     msg.malformed_messages(log).write.parquet(f"{folder}/quarantine")
-    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings)
+    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings, logs=[log])
     state.state_changes(counts, settings).write.parquet(f"{folder}/changes")
     changes = log.sparkSession.read.schema(_CHANGE_LOG_SCHEMA).parquet(f"{folder}/changes")
     table = store_sink.StoreTable(log.sparkSession, f"{folder}/store")
@@ -115,7 +115,7 @@ def site_changes(log: DataFrame, sites: DataFrame) -> DataFrame:
     slide, window = F.col("slide_ms"), F.col("window_ms")
     batched = parsed.crossJoin(F.broadcast(pairs)).withColumn("batch_ms", F.col("arrival_ms") - F.pmod("arrival_ms", slide) + slide)
     admitted = batched.where(F.col("event_ms") > F.col("batch_ms") - window)
-    counts = windows.counts_at_ticks(admitted, slide, window, 3 * window - 2 * slide, by=("slide_ms", "window_ms"))
+    counts = windows.counts_at_ticks(admitted, slide, window, 3 * window - 2 * slide, by=("slide_ms", "window_ms"), logs=[log])
     ttl = F.floor(window / 1000) * 1000
     return state.changes_from_counts(counts.join(usable, ["slide_ms", "window_ms"]), ttl, F.col("site"), keep=("site",))
 
@@ -171,7 +171,7 @@ def write_state(
     """
     folder = run_folder(spark, "write_state")
     log = read_table(spark, tables_dir, "request_log")
-    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings)
+    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings, logs=[log])
     state.state_changes(counts, settings).where(F.col("tick_ms") <= at_ms).write.parquet(f"{folder}/changes")
     changes = spark.read.schema(_CHANGE_LOG_SCHEMA).parquet(f"{folder}/changes")
     bounds = changes.agg(F.min("tick_ms"), F.max("tick_ms")).first()
@@ -191,7 +191,7 @@ def write_state_with(spark: SparkSession, tables_dir: str, settings: MeterSettin
     """Deliver every change to a file-backed writer per partition; read it back."""
     folder = run_folder(spark, "write_state_with")
     log = read_table(spark, tables_dir, "request_log")
-    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings)
+    counts = windows.hit_counts(windows.admitted_messages(log, settings), settings, logs=[log])
     changes = state.state_changes(counts, settings)
     target = folder.removeprefix("file:")
     store_sink.write_state_with(changes, lambda: store_sink.JsonLinesWriter(target))
@@ -219,9 +219,8 @@ def counts_merge_job(
     """
     table = VersionedTable(spark, counts_table, COUNTS_SCHEMA)
     done = table.versions()
-    fresh = windows.hit_counts(
-        windows.admitted_messages(read_table(spark, tables_dir, "request_log"), settings), settings
-    )
+    log = read_table(spark, tables_dir, "request_log")
+    fresh = windows.hit_counts(windows.admitted_messages(log, settings), settings, logs=[log])
     merged = merge_counts(table.read(), fresh)
     version = (done[-1] + 1) if done else 0
     table.write(merged, version)

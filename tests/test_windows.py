@@ -139,3 +139,14 @@ def test_totals_beyond_bigint_recover_when_hits_leave_the_window(spark):
     rows = [("k", 1000, big, 1000), ("k", 3000, big, 3000), ("k", 5000, -5, 5000)]
     got = {r.tick_ms: r["count"] for r in windows.hit_counts(admitted(edges_df(spark, rows)), DEFAULTS).collect()}
     assert [got[t] for t in range(2000, 18000, 2000)] == [big, big, big, big, big, big - 5, -5, 0]
+
+
+def test_a_larger_log_gets_more_tasks_for_its_sums(spark, monkeypatch):
+    from hitmeter.operators import messages
+    from hitmeter.sources.tables import LOG_SCHEMA
+
+    monkeypatch.setattr(messages, "MESSAGES_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    log = spark.createDataFrame([(0, i, f"k{i}", f"{i},1", i) for i in range(2 * tasks)], LOG_SCHEMA)
+    counts = windows.hit_counts(windows.admitted_messages(log, DEFAULTS), DEFAULTS, logs=[log])
+    assert counts.rdd.getNumPartitions() == tasks
