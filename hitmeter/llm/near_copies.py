@@ -150,10 +150,11 @@ def _tile_pairs(members: DataFrame, partners: DataFrame, once: Column | None = N
     """Pairs of sets from different components that share a key and may link by their sizes and small bitmaps.
 
     ``once`` is a further condition on each pair, which is costly and therefore tested last.
+    With it, ``partners`` are the members themselves, so each of them only meets its own and the next band.
     """
     x = members.select("key", "band", *(F.col(c).alias(f"x_{c}") for c in members.columns[2:]))
-    tiles = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")
-    y = partners.select("key", tiles, *(F.col(c).alias(f"y_{c}") for c in members.columns[2:]))
+    bands = [F.col("band"), F.col("band") + 1] + ([F.col("band") - 1] if once is None else [])
+    y = partners.select("key", F.explode(F.array(*bands)).alias("band"), *(F.col(c).alias(f"y_{c}") for c in members.columns[2:]))
     apart = " + ".join(f"bit_count(x_t{i} ^ y_t{i})" for i in range(TILE_BITS // 64))
     # Linked sets differ in at most a seventh of their summed sizes.
     may_link = F.expr(f"x_component <> y_component and 100 * least(x_n, y_n) >= 75 * greatest(x_n, y_n) and 7 * ({apart}) <= x_n + y_n")
@@ -166,7 +167,8 @@ def _all_tile_pairs(members: DataFrame) -> DataFrame:
     keys = members.groupBy("node").agg(F.collect_list("key").alias("keys"))
     listed = members.join(keys, "node").select(*members.columns, "keys")
     first = F.array_min(F.array_intersect("x_keys", "y_keys")) == F.col("key")
-    return _tile_pairs(listed, listed, F.when(F.col("x_node") < F.col("y_node"), first).otherwise(False))
+    larger = F.struct("x_n", "x_node") > F.struct("y_n", "y_node")
+    return _tile_pairs(listed, listed, F.when(larger, first).otherwise(False))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:

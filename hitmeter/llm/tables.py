@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmeter.sources.workspace import run_folder
@@ -12,6 +15,22 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffled rows of each query inside this block as soon as it ends.
+
+    Otherwise they stay on the executors' disks until the driver happens to collect its
+    garbage, which a job of many small steps may never make it do.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back.
 
@@ -19,5 +38,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executors cost only the tasks they were running.
     """
     path = run_folder(df.sparkSession, f"llm-{name}")
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
