@@ -57,17 +57,20 @@ def with_previous(
 
 
 def recent_previous(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], within: int, bucket: int, name: str = "gap"
+    df: DataFrame, group: Sequence[str], order: Sequence[str], within: int, bucket: int, name: str = "gap", tasks: int | None = None
 ) -> DataFrame:
     """Add ``name``: how long before a row the previous one of its group came, if at most ``within``; else null.
 
     The first column of ``order`` is the time.  Groups are cut into time buckets of length
     ``bucket``, and the rows of the last ``within`` of each bucket also take part in the next one,
     so one shuffle is enough and nothing is joined back.  Group columns must not be null.
+    ``tasks`` is the number of tasks to deal the buckets to, by default that of any shuffle.
     """
     time, own = F.col(order[0]), F.floor(F.col(order[0]) / bucket)
     near_end = time >= (own + 1) * bucket - within
     placed = df.withColumn("_bucket", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
+    if tasks:
+        placed = placed.repartition(tasks, *group, "_bucket")
     in_order = Window.partitionBy(*group, "_bucket").orderBy(*order)
     gap = time - F.lag(time).over(in_order)
     return placed.withColumn(name, gap).where(F.col("_bucket") == own).drop("_bucket").withColumn(

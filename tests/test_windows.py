@@ -150,3 +150,15 @@ def test_a_larger_log_gets_more_tasks_for_its_sums(spark, monkeypatch):
     log = spark.createDataFrame([(0, i, f"k{i}", f"{i},1", i) for i in range(2 * tasks)], LOG_SCHEMA)
     counts = windows.hit_counts(windows.admitted_messages(log, DEFAULTS), DEFAULTS, logs=[log])
     assert counts.rdd.getNumPartitions() == tasks
+
+
+def test_a_larger_log_gets_more_tasks_for_its_retries(spark, monkeypatch):
+    from hitmeter.operators import messages, reports
+    from hitmeter.sources.tables import LOG_SCHEMA
+
+    monkeypatch.setattr(messages, "MESSAGES_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    log = spark.createDataFrame([(0, i, f"k{i // 2}", "1,1", i) for i in range(2 * tasks)], LOG_SCHEMA)
+    retries = reports.producer_retries(messages.dedupe_log(log), [log])
+    assert retries.rdd.getNumPartitions() == tasks
+    assert retries.count() == tasks
